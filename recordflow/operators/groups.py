@@ -61,12 +61,32 @@ def only_one(df: DataFrame, by: Sequence[str], where: Column | None = None, out:
 def first_rows(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], n: int = 1) -> DataFrame:
     """The first ``n`` rows of each group in ``order``.
 
-    Planned as a ranked window whose limit is applied per map task before the shuffle.
+    For ``n == 1`` this is a ``min_by`` aggregate, combined on every map task before the
+    shuffle, so a group holding a large share of the rows costs one row per task. For larger
+    ``n`` it is a ranked window; Spark inserts a per-task group limit below its shuffle.
     """
+    if n == 1:
+        return first_row_per_group(df, by, order)
     w = Window.partitionBy(*by).orderBy(*_cols(order))
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
+def first_row_per_group(df: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """One row per group: the row with the smallest ``order`` values, columns as in ``df``."""
+    rest = [c for c in df.columns if c not in by]
+    key = F.struct(*_cols(order))
+    picked = df.groupBy(*by).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), key).alias("_r"))
+    return picked.select(*[F.col(c) if c in by else F.col("_r")[c].alias(c) for c in df.columns])
+
+
+def last_row_per_group(df: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """One row per group: the row with the largest ``order`` values, columns as in ``df``."""
+    rest = [c for c in df.columns if c not in by]
+    key = F.struct(*_cols(order))
+    picked = df.groupBy(*by).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), key).alias("_r"))
+    return picked.select(*[F.col(c) if c in by else F.col("_r")[c].alias(c) for c in df.columns])
+
+
 def find_first(df: DataFrame, pred: Column, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Per group, the first row that matches ``pred``, even a falsy one; no row when none matches."""
     return first_rows(df.where(pred), by, order, 1)
@@ -103,7 +123,7 @@ def rest_rows(
     if key is None:
         w = Window.partitionBy(*by).orderBy(*_cols(order))
         return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") > 1).drop("_rn")
-    heads = first_rows(df.select(*by, *order, key), by, order, 1).select(key)
+    heads = first_row_per_group(df.select(*by, *order, key), by, order).select(key)
     return df.join(heads, on=key, how="left_anti")
 
 

@@ -204,23 +204,34 @@ def first_failing_step(checked: DataFrame) -> Column:
 # DuckDB SQL stating the ingest rules over the raw tables, used as an independent check.
 # CHECKED_RECORDS_SQL is a WITH prefix that ends in the view ``chk``: one row per distinct
 # record with its normalized fields and first failing ``step`` (NULL when it passes).
-CHECKED_RECORDS_SQL = r"""
-WITH d AS (
-  SELECT * FROM source_records
-  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY ingested_at, batch_id) = 1
-), p AS (
-  SELECT *, lower(trim(record_type)) AS t,
+# SQL expression: the payload when it is one JSON object whose top level and attrs object
+# repeat no key, else NULL.
+PAYLOAD_DOC_SQL = r"""
     CASE WHEN payload IS NOT NULL AND regexp_matches(payload, '^\s*\{') AND json_valid(payload)
           AND len(json_keys(payload)) = len(list_distinct(json_keys(payload)))
           AND (json_type(payload, '$.attrs') IS DISTINCT FROM 'OBJECT'
                OR len(json_keys(payload, '$.attrs')) = len(list_distinct(json_keys(payload, '$.attrs'))))
-    THEN payload END AS doc
+    THEN payload END"""
+
+# SQL expression over ``doc``: attrs.k when it is a JSON integer, else NULL.
+PAYLOAD_K_SQL = r"""
+    CASE WHEN json_type(doc, '$.attrs.k') IN ('BIGINT', 'UBIGINT')
+         THEN CAST(json_extract(doc, '$.attrs.k') AS BIGINT) END"""
+
+# SQL WITH prefix ending in the view ``d``: the earliest delivery of each record_id.
+DISTINCT_RECORDS_SQL = r"""
+WITH d AS (
+  SELECT * FROM source_records
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY ingested_at, batch_id) = 1
+)"""
+
+CHECKED_RECORDS_SQL = DISTINCT_RECORDS_SQL + r""", p AS (
+  SELECT *, lower(trim(record_type)) AS t,""" + PAYLOAD_DOC_SQL + r""" AS doc
   FROM d
 ), c AS (
   SELECT *,
     CASE WHEN json_type(doc, '$._type') = 'VARCHAR' THEN json_extract_string(doc, '$._type') END AS payload_type,
-    CASE WHEN json_type(doc, '$.attrs.k') IN ('BIGINT', 'UBIGINT')
-         THEN CAST(json_extract(doc, '$.attrs.k') AS BIGINT) END AS k
+""" + PAYLOAD_K_SQL + r""" AS k
   FROM p
 ), chk AS (
   SELECT *,
