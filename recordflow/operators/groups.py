@@ -123,7 +123,8 @@ def rest_rows(
     if key is None:
         w = Window.partitionBy(*by).orderBy(*_cols(order))
         return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") > 1).drop("_rn")
-    heads = first_row_per_group(df.select(*by, *order, key), by, order).select(key)
+    cols = list(dict.fromkeys([*by, *order, key]))
+    heads = first_row_per_group(df.select(*cols), by, order).select(key)
     return df.join(heads, on=key, how="left_anti")
 
 
@@ -149,3 +150,37 @@ def head_tail(
         F.transform(F.slice(F.col("_a"), 2, F.greatest(F.size("_a") - 1, F.lit(0))), lambda x: x["v"]).alias(tail_out),
     )
     return head.join(tails, on=list(by), how="inner")
+
+
+def next_in_order(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    bucket: Column,
+    has_next: str | None = None,
+) -> DataFrame:
+    """Add ``out``: ``value`` of the next row of the same group in ``order``, NULL for the last.
+
+    ``bucket`` must not decrease along ``order`` within a group (for instance a sequence number
+    divided by a constant). Rows are windowed per (group, bucket), so a group holding a large
+    share of all rows is spread over many tasks; the last row of each bucket takes the first
+    value of the group's next non-empty bucket from a small per-bucket summary. With
+    ``has_next``, a boolean column tells whether a next row exists.
+    """
+    d = df.withColumn("_bk", bucket)
+    w = Window.partitionBy(*by, "_bk").orderBy(*[F.col(o) for o in order])
+    d = d.withColumns({
+        "_nx": F.lead(F.col(value)).over(w),
+        "_last": F.lead(F.lit(True)).over(w).isNull(),
+    })
+    heads = d.groupBy(*by, "_bk").agg(F.min_by(F.col(value), _order_struct(order)).alias("_first"))
+    wb = Window.partitionBy(*by).orderBy("_bk")
+    heads = heads.select(*by, "_bk", F.lead("_first").over(wb).alias("_nb"),
+                         F.lead(F.lit(True)).over(wb).isNotNull().alias("_has_nb"))
+    j = d.join(heads, [*by, "_bk"], "left")
+    cols = {out: F.when(F.col("_last"), F.col("_nb")).otherwise(F.col("_nx"))}
+    if has_next:
+        cols[has_next] = ~F.col("_last") | F.col("_has_nb")
+    return j.withColumns(cols).drop("_bk", "_nx", "_last", "_nb", "_has_nb")

@@ -15,7 +15,7 @@ from recordflow.functions.json import json_kind, parse_json_object
 def pair_value(pairs: Column, key: str) -> Column:
     """Value paired with ``key`` in an array of (key, value) structs; the last pair wins."""
     hits = F.filter(pairs, lambda p: p["key"] == F.lit(key))
-    return F.element_at(hits, -1)["value"]
+    return F.try_element_at(hits, F.lit(-1))["value"]
 
 
 def pairs_to_map(pairs: Column) -> Column:

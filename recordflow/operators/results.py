@@ -186,6 +186,7 @@ def try_map(
     already failed are not passed to the function.
     """
     df = with_errors(df)
+    _ship_by_value(fn)
     step_name = name or getattr(fn, "__name__", "try_map")
     result_type = T.StructType([
         T.StructField("value", dtype),
@@ -230,6 +231,23 @@ def try_map(
     }).drop(tmp)
 
 
+def _ship_by_value(fn: Callable) -> None:
+    """Send this package and the function's module to Python workers by value, so workers
+    need not have them installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+    module = sys.modules.get(getattr(fn, "__module__", "") or "")
+    if module is not None and module.__name__ not in ("__main__", "builtins") \
+            and not module.__name__.startswith(__name__.split(".")[0] + "."):
+        try:
+            cloudpickle.register_pickle_by_value(module)
+        except ValueError:
+            pass
+
+
 def _is_missing(x) -> bool:
     if x is None:
         return True

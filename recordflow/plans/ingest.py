@@ -16,8 +16,6 @@ or after a stop part way, replaces just those partitions and leaves each record
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +23,7 @@ from recordflow.functions.json import json_int, json_string, parse_json_object
 from recordflow.functions.values import account_key, currency_code, kind_name
 from recordflow.operators.groups import first_rows
 from recordflow.operators.results import ERROR, step, try_steps
+from recordflow.sources.jsonl import json_rows, write_json
 from recordflow.sources.tables import ensure_checkpoint_dir, read_table, work_dir, write_partitions
 
 # Record kinds the job accepts.
@@ -41,6 +40,7 @@ CHECK_STEPS = ("parse_payload", "check_type", "check_amount", "check_currency")
 CLEAN_COLUMNS = ("record_id", "batch_id", "entity_key", "record_type", "event_ts", "ingested_at",
                  "amount", "currency", "k", "ingest_date")
 REJECT_COLUMNS = ("record_id", "batch_id", "step", "code", "message")
+EXPORT_COLUMNS = ("record_id", "entity_key", "record_type", "event_ts", "amount", "currency", "k")
 
 
 def load_source_records(spark: SparkSession, root: str) -> DataFrame:
@@ -119,10 +119,10 @@ def reject_projection(checked: DataFrame) -> DataFrame:
     )
 
 
-def _outcomes(records: DataFrame, batch_ids: Iterable[int] | None) -> DataFrame:
+def _outcomes(records: DataFrame, batches: DataFrame | None) -> DataFrame:
     checked = checked_records(records)
-    if batch_ids is not None:
-        checked = checked.where(F.col("batch_id").isin(list(batch_ids)))
+    if batches is not None:
+        checked = checked.join(batches.select("batch_id"), "batch_id", "left_semi")
     e = F.col(ERROR)
     return checked.select(
         "record_id", "batch_id",
@@ -141,9 +141,10 @@ def run_ingest(
     records: DataFrame,
     clean_path: str,
     reject_path: str,
-    batch_ids: Iterable[int] | None = None,
+    batches: DataFrame | None = None,
+    write_rejects: bool = True,
 ) -> None:
-    """Run the ingest job for all batches, or only for ``batch_ids``.
+    """Run the ingest job for all batches, or only for the batch_id values in ``batches``.
 
     Deduplication always looks at every delivery, so a record redelivered in a rerun batch
     is kept from its earliest batch. The checked rows are checkpointed once and then written
@@ -151,11 +152,12 @@ def run_ingest(
     batch_id partitions of the reject table that the run produces are replaced.
     """
     ensure_checkpoint_dir(spark)
-    outcomes = _outcomes(records, batch_ids).checkpoint()
+    outcomes = _outcomes(records, batches).checkpoint()
     good = outcomes.where(F.col("step").isNull()).select(*CLEAN_COLUMNS)
     bad = outcomes.where(F.col("step").isNotNull()).select(*REJECT_COLUMNS)
     write_partitions(good, clean_path, ["ingest_date", "batch_id"])
-    write_partitions(bad, reject_path, ["batch_id"])
+    if write_rejects:
+        write_partitions(bad, reject_path, ["batch_id"])
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
@@ -182,6 +184,31 @@ def ingest_reject_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_rejects(spark, f"{base}/rejects")
 
 
+def rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Load every batch, then re-run the batches the manifest marks failed or quarantined: the
+    first re-run stops after writing the clean table, before the reject table, and is
+    restarted. Returns the clean table, which holds each record once."""
+    base = work_dir(spark, "ingest-rerun")
+    clean, rejects = f"{base}/clean", f"{base}/rejects"
+    records = load_source_records(spark, root)
+    run_ingest(spark, records, clean, rejects)
+    again = read_table(spark, root, "record_batches").where(F.col("status").isin("failed", "quarantined"))
+    run_ingest(spark, records, clean, rejects, batches=again, write_rejects=False)
+    run_ingest(spark, records, clean, rejects, batches=again)
+    return read_clean(spark, clean)
+
+
+def export_json(spark: SparkSession, root: str) -> DataFrame:
+    """Clean records as JSON object texts that keep null fields and exact decimal digits."""
+    c = clean_records(spark, root)
+    return c.select("record_id", json_rows(c, EXPORT_COLUMNS))
+
+
+def run_json_export(spark: SparkSession, root: str, out_path: str) -> None:
+    """Write the clean records as JSON lines files under ``out_path``."""
+    write_json(clean_records(spark, root).select(*EXPORT_COLUMNS), out_path)
+
+
 def clean_records(spark: SparkSession, root: str) -> DataFrame:
     """The clean table's rows as a plan, without writing them."""
     return clean_projection(checked_records(load_source_records(spark, root)))

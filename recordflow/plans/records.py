@@ -21,6 +21,7 @@ from recordflow.operators.filters import drop_falsy, filter_equals, filter_rows,
 from recordflow.operators.groups import find_by_type, first_truthy, not_empty, only_one
 from recordflow.operators.nested import get_path
 from recordflow.plans.ingest import (
+    CLEAN_RECORDS_SQL,
     DISTINCT_RECORDS_SQL,
     PAYLOAD_DOC_SQL,
     PAYLOAD_K_SQL,
@@ -262,6 +263,11 @@ def account_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+ACCOUNT_DAILY_TOTALS_SQL = f"""SELECT entity_key, currency, CAST(event_ts AS DATE) AS day, count(*) AS records,
+  CAST(sum(amount) AS DECIMAL(28,4)) AS total, count(*) FILTER (WHERE amount < 0) AS refunds
+FROM ({CLEAN_RECORDS_SQL}) WHERE amount IS NOT NULL GROUP BY 1, 2, 3"""
+
+
 def _valid_lines(lines: Column) -> Column:
     return F.filter(lines, lambda x: x["sku"].isNotNull() & x["qty"].isNotNull()
                     & x["unit_price"].isNotNull() & (x["qty"] > 0))
@@ -283,26 +289,18 @@ def invoice_line_totals(spark: SparkSession, root: str) -> DataFrame:
         F.size("lines").alias("n_lines"),
         F.size(valid).alias("valid_lines"),
         total.alias("line_total"),
-    ).join(d.select("record_id", "amount"), "record_id").select(
-        "record_id", "n_lines", "valid_lines", "line_total",
-        (F.col("amount").isNotNull() & (F.abs("amount") != F.col("line_total"))).alias("mismatch"),
-    ) if False else d.select(
-        "record_id",
-        F.size("lines").alias("n_lines"),
-        F.size(valid).alias("valid_lines"),
-        total.alias("line_total"),
         F.coalesce(F.col("amount").isNotNull() & (F.abs("amount") != total), F.lit(False)).alias("mismatch"),
     )
 
 
 INVOICE_LINE_TOTALS_SQL = DISTINCT_RECORDS_SQL + """, v AS (
   SELECT record_id, amount, len(lines) AS n_lines,
-    list_filter(lines, x -> x.sku IS NOT NULL AND x.qty IS NOT NULL AND x.unit_price IS NOT NULL AND x.qty > 0) AS vl
+    list_filter(lines, lambda x: x.sku IS NOT NULL AND x.qty IS NOT NULL AND x.unit_price IS NOT NULL AND x.qty > 0) AS vl
   FROM d WHERE lines IS NOT NULL
 )
 SELECT record_id, CAST(n_lines AS INTEGER) AS n_lines, CAST(len(vl) AS INTEGER) AS valid_lines,
-  CAST(coalesce(list_sum(list_transform(vl, x -> CAST(x.qty AS DECIMAL(38,4)) * x.unit_price)), 0) AS DECIMAL(38,4)) AS line_total,
-  amount IS NOT NULL AND abs(amount) <> coalesce(list_sum(list_transform(vl, x -> CAST(x.qty AS DECIMAL(38,4)) * x.unit_price)), 0) AS mismatch
+  CAST(coalesce(list_sum(list_transform(vl, lambda x: CAST(x.qty AS DECIMAL(38,4)) * x.unit_price)), 0) AS DECIMAL(38,4)) AS line_total,
+  amount IS NOT NULL AND abs(amount) <> coalesce(list_sum(list_transform(vl, lambda x: CAST(x.qty AS DECIMAL(38,4)) * x.unit_price)), 0) AS mismatch
 FROM v"""
 
 
@@ -408,9 +406,9 @@ def type_mix_per_source(spark: SparkSession, root: str) -> DataFrame:
         "batch_id", kind_name(F.col("record_type")).alias("record_type")).agg(F.count(F.lit(1)).alias("n"))
     joined = per_batch.join(batches(spark, root).select("batch_id", "source_system"), "batch_id", "left")
     counts = joined.groupBy("source_system", "record_type").agg(F.sum("n").alias("n"))
-    totals = counts.groupBy("source_system").agg(F.sum("n").alias("all_n"))
-    return counts.join(totals, counts["source_system"].eqNullSafe(totals["source_system"])).select(
-        counts["source_system"], "record_type", "n", (F.col("n") / F.col("all_n")).alias("share"))
+    # One row per system and type: the window over systems runs on a small table.
+    total = F.sum("n").over(Window.partitionBy("source_system"))
+    return counts.select("source_system", "record_type", "n", (F.col("n") / total).alias("share"))
 
 
 TYPE_MIX_PER_SOURCE_SQL = DISTINCT_RECORDS_SQL + """, j AS (
