@@ -59,25 +59,16 @@ def only_one(df: DataFrame, by: Sequence[str], where: Column | None = None, out:
 
 
 def first_rows(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], n: int = 1) -> DataFrame:
-    """The first ``n`` rows of each group in ``order``.
+    """The first ``n`` rows of each group in ``order``, columns as in ``df``.
 
-    For ``n == 1`` this is a ``min_by`` aggregate, combined on every map task before the
-    shuffle, so a group holding a large share of the rows costs one row per task. For larger
-    ``n`` it is a ranked window; Spark inserts a per-task group limit below its shuffle.
+    A ranked window filtered on its rank: Spark plans it with a per-task group limit before
+    the shuffle, so a group holding a large share of the rows sends at most ``n`` rows per
+    map task. Columns that later steps do not use are pruned from the scan.
     """
-    if n == 1:
-        return first_row_per_group(df, by, order)
     w = Window.partitionBy(*by).orderBy(*_cols(order))
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def first_row_per_group(df: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """One row per group: the row with the smallest ``order`` values, columns as in ``df``."""
-    rest = [c for c in df.columns if c not in by]
-    key = F.struct(*_cols(order))
-    picked = df.groupBy(*by).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), key).alias("_r"))
-    return picked.select(*[F.col(c) if c in by else F.col("_r")[c].alias(c) for c in df.columns])
-
 
 def last_row_per_group(df: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """One row per group: the row with the largest ``order`` values, columns as in ``df``."""
@@ -124,7 +115,7 @@ def rest_rows(
         w = Window.partitionBy(*by).orderBy(*_cols(order))
         return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") > 1).drop("_rn")
     cols = list(dict.fromkeys([*by, *order, key]))
-    heads = first_row_per_group(df.select(*cols), by, order).select(key)
+    heads = first_rows(df.select(*cols), by, order, 1).select(key)
     return df.join(heads, on=key, how="left_anti")
 
 
@@ -139,17 +130,19 @@ def head_tail(
 ) -> DataFrame:
     """Per group, the first truthy ``c`` (head) and the values after the first position (tail).
 
-    The tail is returned as one array per group, so it is held whole by one task; the head
-    is a plain aggregate.
+    One aggregate computes both, so the table is shuffled once. The tail is an array per
+    group by definition, so each group's tail is built by one task.
     """
     tail_src = tail_col or c
-    head = first_truthy(df, c, by, order, default=None, out=head_out)
+    test = F.coalesce(truthy(F.col(c), df.schema[c].dataType), F.lit(False))
     ordered = F.array_sort(F.collect_list(F.struct(_order_struct(order).alias("o"), F.col(tail_src).alias("v"))))
-    tails = df.groupBy(*by).agg(ordered.alias("_a")).select(
-        *by,
+    return df.groupBy(*by).agg(
+        F.min_by(F.col(c), F.when(test, _order_struct(order))).alias(head_out),
+        ordered.alias("_a"),
+    ).select(
+        *by, head_out,
         F.transform(F.slice(F.col("_a"), 2, F.greatest(F.size("_a") - 1, F.lit(0))), lambda x: x["v"]).alias(tail_out),
     )
-    return head.join(tails, on=list(by), how="inner")
 
 
 def next_in_order(
