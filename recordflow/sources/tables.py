@@ -40,8 +40,11 @@ def table_write(
     """Create, append to or overwrite a catalog table.
 
     With ``mode="overwrite"`` and ``partition_by`` set, only the partitions present in ``df``
-    are replaced (dynamic partition overwrite); other partitions stay as they are.
+    are replaced (dynamic partition overwrite); other partitions stay as they are. Partitioned
+    writes are rebalanced on the partition columns first, as in ``write_partitions``.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(format).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -62,10 +65,14 @@ def _table_exists(spark: SparkSession, name: str) -> bool:
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` to a partitioned Parquet folder, replacing only the partitions it holds.
 
-    The commit protocol stages files and moves them at job commit, so a job stopped part way
-    leaves the previous content of its partitions in place; running it again is safe.
+    Rows are first rebalanced on the partition columns, so each table partition is written
+    by few tasks instead of every task writing a small file into every partition; adaptive
+    execution splits a partition that holds a large share of the rows over several tasks
+    and merges small ones. The commit protocol stages files and moves them at job commit, so
+    a job stopped part way leaves the previous content of its partitions in place; running
+    it again is safe.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
