@@ -220,13 +220,6 @@ NUMERIC_FIELD_TYPES = ("decimal(18,4)",)
 MAX_SCHEMA_FIELDS = 10000
 
 
-def _fits(kind: F.Column, x: F.Column, field_type: str) -> F.Column:
-    if field_type in NUMERIC_FIELD_TYPES:
-        text_number = (kind == "string") & F.try_variant_get(x, "$", "string").rlike(NUMERIC_TEXT.pattern)
-        return kind.isin("integer", "number") | text_number
-    return kind.isin(*FIELD_TYPE_KINDS.get(field_type, (field_type,)))
-
-
 def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct record whose payload parses and whose (type, schema version) has an expected
     field list: required fields that are missing or null, present fields of the wrong JSON
@@ -245,10 +238,28 @@ def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
     d = d.where(F.col("_doc").isNotNull()).withColumn(
         "version", F.when(F.schema_of_variant(F.variant_get("_doc", "$.schema", "variant")) == "BIGINT",
                           F.try_variant_get("_doc", "$.schema", "int")))
-    kinds = {}
-    for path in sorted({f["field_path"] for f in fields}):
+    # One column per field path with its JSON kind, and whether it is text holding a number
+    # where a numeric field type asks for that; the checks below only compare these columns.
+    paths = sorted({f["field_path"] for f in fields})
+    numeric_paths = {f["field_path"] for f in fields if f["field_type"] in NUMERIC_FIELD_TYPES}
+    cols = {}
+    for i, path in enumerate(paths):
         x = F.variant_get(F.col("_doc"), "$." + path, "variant")
-        kinds[path] = (x, json_kind(x))
+        cols[f"_k{i}"] = json_kind(x)
+        if path in numeric_paths:
+            cols[f"_n{i}"] = F.coalesce(F.try_variant_get(x, "$", "string").rlike(NUMERIC_TEXT.pattern),
+                                        F.lit(False))
+    d = d.select("record_id", "t", "version", *[c.alias(n) for n, c in cols.items()])
+    slot = {path: i for i, path in enumerate(paths)}
+
+    def kind(path: str) -> F.Column:
+        return F.col(f"_k{slot[path]}")
+
+    def fits(path: str, field_type: str) -> F.Column:
+        if field_type in NUMERIC_FIELD_TYPES:
+            return kind(path).isin("integer", "number") | ((kind(path) == "string") & F.col(f"_n{slot[path]}"))
+        return kind(path).isin(*FIELD_TYPE_KINDS.get(field_type, (field_type,)))
+
     combos = sorted({(f["record_type"], f["version"]) for f in fields})
     missing = F.lit(None).cast("array<string>")
     mismatched = F.lit(None).cast("array<string>")
@@ -257,11 +268,11 @@ def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
         own = sorted((f for f in fields if (f["record_type"], f["version"]) == (rtype, version)),
                      key=lambda f: f["field_path"])
         hit = (F.col("t") == rtype) & (F.col("version") == version)
-        miss = [F.when(kinds[f["field_path"]][1].isNull() | (kinds[f["field_path"]][1] == "null"),
-                       F.lit(f["field_path"])) for f in own if f["required"]]
-        bad = [F.when(kinds[f["field_path"]][1].isNotNull() & (kinds[f["field_path"]][1] != "null")
-                      & ~_fits(kinds[f["field_path"]][1], kinds[f["field_path"]][0], f["field_type"]),
-                      F.lit(f["field_path"])) for f in own]
+        present = {f["field_path"]: kind(f["field_path"]).isNotNull() & (kind(f["field_path"]) != "null")
+                   for f in own}
+        miss = [F.when(~present[f["field_path"]], F.lit(f["field_path"])) for f in own if f["required"]]
+        bad = [F.when(present[f["field_path"]] & ~fits(f["field_path"], f["field_type"]), F.lit(f["field_path"]))
+               for f in own]
         missing = F.when(hit, F.array_compact(F.array(*miss)) if miss else F.array().cast("array<string>")
                          ).otherwise(missing)
         mismatched = F.when(hit, F.array_compact(F.array(*bad)) if bad else F.array().cast("array<string>")
