@@ -116,7 +116,7 @@ def rest_rows(
         return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") > 1).drop("_rn")
     cols = list(dict.fromkeys([*by, *order, key]))
     heads = first_rows(df.select(*cols), by, order, 1).select(key)
-    return df.join(heads, on=key, how="left_anti")
+    return df.join(heads, on=key, how="left_anti").select(*df.columns)
 
 
 def head_tail(
