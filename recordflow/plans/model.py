@@ -2,14 +2,15 @@
 the rejects whose outcome is not known yet.
 
 Features are the failing step, the error class and their combination, the status code (500
-when missing), the retryable flag and whether a traceback was logged; record and reject ids
-are not used. Message words were tried as hashed features and lowered held-out accuracy, so
-they are left out. A logistic regression is trained with Spark ML on four fifths of the
-labelled rejects and its area under the ROC curve is measured on the held-out fifth.
+when missing) and the retryable flag; record and reject ids are not used. Message words were
+tried as hashed features and lowered held-out accuracy, so they are left out. A logistic
+regression is trained with Spark ML on four fifths of the labelled rejects; its area under
+the ROC curve on the held-out fifth is returned with the model and logged.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -44,12 +45,11 @@ def reject_features(rejects: DataFrame) -> DataFrame:
         F.coalesce(F.nullif("klass", F.lit("")), F.lit("none")).alias("f_klass"),
         F.coalesce(F.col("retryable").cast("string"), F.lit("unknown")).alias("f_retryable"),
         F.concat_ws("/", F.coalesce("step", F.lit("")), F.coalesce("klass", F.lit(""))).alias("f_step_klass"),
-        F.when(F.col("traceback").isNull(), "none").otherwise("present").alias("f_traceback"),
     )
 
 
 def _pipeline() -> Pipeline:
-    cats = ["f_step", "f_code", "f_klass", "f_retryable", "f_step_klass", "f_traceback"]
+    cats = ["f_step", "f_code", "f_klass", "f_retryable", "f_step_klass"]
     idx = [StringIndexer(inputCol=c, outputCol=c + "_i", handleInvalid="keep") for c in cats]
     enc = OneHotEncoder(inputCols=[c + "_i" for c in cats], outputCols=[c + "_v" for c in cats],
                         handleInvalid="keep")
@@ -72,6 +72,7 @@ def train_retry_model(spark: SparkSession, root: str) -> RetryModel:
 def retry_outcome_scores(spark: SparkSession, root: str) -> DataFrame:
     """Probability that a retry succeeds, for every reject whose outcome is unknown."""
     trained = train_retry_model(spark, root)
+    logging.getLogger(__name__).info("retry model: held-out area under ROC %.3f", trained.holdout_auc)
     f = reject_features(read_table(spark, root, "reject_log")).where(F.col("retry_ok").isNull())
     scored = trained.model.transform(f)
     return scored.select("reject_id", vector_to_array("probability")[1].alias("p_ok"))
