@@ -43,19 +43,29 @@ def table_write(
     are replaced (dynamic partition overwrite); other partitions stay as they are. Partitioned
     writes are rebalanced on the partition columns first, as in ``write_partitions``.
     """
+    spark = df.sparkSession
     if partition_by:
         df = df.hint("rebalance", *partition_by)
+    if mode == "overwrite" and partition_by and _table_exists(spark, name):
+        # The table defines its partitioning; rows go in by the table's column order. Inserts
+        # into catalog tables take the overwrite mode from the session only.
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(key)
+        spark.conf.set(key, "dynamic")
+        try:
+            df.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+        finally:
+            spark.conf.set(key, before)
+        return
+    if mode == "append" and _table_exists(spark, name):
+        df.select(*spark.table(name).columns).write.insertInto(name)
+        return
     writer = df.write.format(format).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-        if mode == "overwrite":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
     if path is not None:
         writer = writer.option("path", path)
-    if mode == "overwrite" and partition_by and _table_exists(df.sparkSession, name):
-        writer.insertInto(name, overwrite=True)
-    else:
-        writer.saveAsTable(name)
+    writer.saveAsTable(name)
 
 
 def _table_exists(spark: SparkSession, name: str) -> bool:
