@@ -1,8 +1,9 @@
 """Jobs over the reject log: reports, trends, groupings of failures and retry selection.
 
 Each job is a function ``(spark, root) -> DataFrame`` over the tables under ``root``. Per-run and
-per-record searches are aggregates with map-side combining (``min_by``/``max_by``), so a run or
-record with many rejects costs one row per map task before the shuffle.
+per-record searches are ranked windows with a per-task group limit, or aggregates combined on
+the map side (``min_by``/``max_by``), so a run or record with many rejects costs one row per
+map task before the shuffle.
 """
 
 from __future__ import annotations
