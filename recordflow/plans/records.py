@@ -356,14 +356,16 @@ SELECT tag, count(DISTINCT record_id) AS records, count(*) AS uses FROM t WHERE
 def payload_key_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Which payload fields occur per record type: top-level keys and, under object values,
     key.subkey paths, with the number of distinct records per JSON kind."""
+    # Each payload is parsed once; objects are read as maps of variants, at both levels.
+    as_map = "map<string,variant>"
     d = distinct_records(spark, root).select(
-        kind_name(F.col("record_type")).alias("record_type"), "payload")
-    valid = d.where(parse_json_object(F.col("payload")).isNotNull())
-    top = valid.select("record_type", F.explode(F.from_json("payload", "map<string,variant>")).alias("path", "v"))
+        kind_name(F.col("record_type")).alias("record_type"), parse_json_object(F.col("payload")).alias("doc"))
+    top = d.where(F.col("doc").isNotNull()).select(
+        "record_type", F.explode(F.try_variant_get("doc", "$", as_map)).alias("path", "v"))
     top = top.withColumn("kind", json_kind(F.col("v")))
     nested = top.where(F.col("kind") == "object").select(
         "record_type", F.col("path").alias("parent"),
-        F.explode(F.from_json(F.to_json("v"), "map<string,variant>")).alias("sub", "v"),
+        F.explode(F.try_variant_get("v", "$", as_map)).alias("sub", "v"),
     ).select("record_type", F.concat_ws(".", "parent", "sub").alias("path"), json_kind(F.col("v")).alias("kind"))
     paths = top.select("record_type", "path", "kind").unionByName(nested)
     return paths.groupBy("record_type", "path", "kind").agg(F.count(F.lit(1)).alias("n"))
