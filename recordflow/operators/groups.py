@@ -177,3 +177,30 @@ def next_in_order(
     if has_next:
         cols[has_next] = ~F.col("_last") | F.col("_has_nb")
     return j.withColumns(cols).drop("_bk", "_nx", "_last", "_nb", "_has_nb")
+
+
+def running_offset(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    weight: Column,
+    out: str,
+    bucket: Column,
+) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over the rows before each row of its group in ``order``.
+
+    ``bucket`` must not decrease along ``order`` within a group. Running sums are windowed per
+    (group, bucket), so a group holding a large share of all rows is spread over many tasks;
+    a small table of bucket totals per group gives each bucket its starting offset.
+    """
+    d = df.withColumns({"_bk": bucket, "_w": F.coalesce(weight, F.lit(0))})
+    w = Window.partitionBy(*by, "_bk").orderBy(*[F.col(o) for o in order]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    d = d.withColumn("_local", F.coalesce(F.sum("_w").over(w), F.lit(0)))
+    totals = d.groupBy(*by, "_bk").agg(F.sum("_w").alias("_t"))
+    wb = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    base = totals.select(*by, "_bk", F.coalesce(F.sum("_t").over(wb), F.lit(0)).alias("_base"))
+    return (d.join(base, [*by, "_bk"])
+             .withColumn(out, F.col("_base") + F.col("_local"))
+             .drop("_bk", "_w", "_local", "_base"))
+

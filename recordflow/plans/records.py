@@ -18,7 +18,7 @@ from recordflow.functions.json import json_int, json_kind, json_string, parse_js
 from recordflow.functions.values import account_key, kind_name
 from recordflow.operators.compose import concat_tables
 from recordflow.operators.filters import drop_falsy, filter_equals, filter_rows, filter_type, reject_rows
-from recordflow.operators.groups import find_by_type, first_truthy, not_empty, only_one
+from recordflow.operators.groups import find_by_type, first_truthy, not_empty, only_one, running_offset
 from recordflow.operators.nested import get_path
 from recordflow.plans.ingest import (
     CLEAN_RECORDS_SQL,
@@ -204,17 +204,25 @@ def batch_tag_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, the tags of its deliveries in arrival order as one sequence with 0-based
     positions. NULL lists are skipped; NULL tags and repeats are kept.
 
-    Each delivery's offset in its batch is the running sum of the list sizes before it, so
-    only one integer per delivery is ordered within a batch, and tags are exploded after.
+    Exact copies of a delivery are counted once per (batch_id, ingested_at, record_id) on the
+    map side, so a delivery repeated many times is one row until its tags are written out.
+    Each delivery's offset in its batch is the running sum of list sizes before it, computed
+    per (batch, minute of ingestion) with a small table of minute totals, so a batch holding
+    a large share of the rows is spread over many tasks. Tags are exploded last.
     """
-    d = deliveries(spark, root).select("batch_id", "ingested_at", "record_id", "tags")
-    n = F.coalesce(F.size("tags"), F.lit(0))
-    w = (Window.partitionBy("batch_id").orderBy("ingested_at", "record_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    with_offset = d.where(n > 0).withColumn("offset", F.coalesce(F.sum(n).over(w), F.lit(0)))
-    return with_offset.select(
-        "batch_id", "offset", F.posexplode("tags").alias("p", "tag"),
-    ).select("batch_id", (F.col("offset") + F.col("p")).cast("int").alias("pos"), "tag")
+    d = deliveries(spark, root).select("batch_id", "ingested_at", "record_id", "tags").where(F.size("tags") > 0)
+    copies = d.groupBy("batch_id", "ingested_at", "record_id").agg(
+        F.first("tags").alias("tags"), F.count(F.lit(1)).alias("copies"))
+    minute = F.floor(F.unix_micros(F.col("ingested_at").cast("timestamp")) / 60_000_000)
+    n = F.size("tags")
+    placed = running_offset(copies, ["batch_id"], ["ingested_at", "record_id"], n * F.col("copies"), "offset",
+                            minute)
+    per_copy = placed.select("batch_id", "offset", "tags", n.alias("n"),
+                             F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    return per_copy.select(
+        "batch_id", (F.col("offset") + F.col("copy") * F.col("n")).alias("start"),
+        F.posexplode("tags").alias("p", "tag"),
+    ).select("batch_id", (F.col("start") + F.col("p")).cast("int").alias("pos"), "tag")
 
 
 BATCH_TAG_SEQUENCE_SQL = """

@@ -351,3 +351,16 @@ def test_check_schema_flags_wrong_kinds(spark):
     got = {r.id: (r.bad, r.k) for r in out.collect()}
     assert got == {1: (False, 3), 2: (False, None), 3: (False, None), 4: (True, None), 5: (True, None),
                    6: (True, None), 7: (True, None), 8: (True, None), 9: (True, None)}
+
+
+def test_running_offset_across_buckets(spark):
+    from recordflow.operators.groups import running_offset
+    # One hot group over many buckets, a small group, and NULL weights.
+    rows = [("hot", i, i // 7, (i % 4) or None) for i in range(60)] + [("cold", 1, 0, 3), ("cold", 2, 0, 2)]
+    d = spark.createDataFrame(rows, "g string, o int, b int, w int")
+    got = {(r.g, r.o): r.off for r in running_offset(d, ["g"], ["o"], F.col("w"), "off", F.col("b")).collect()}
+    want, acc = {}, {}
+    for g, o, _, w in sorted(rows, key=lambda r: (r[0], r[1])):
+        want[(g, o)] = acc.get(g, 0)
+        acc[g] = acc.get(g, 0) + (w or 0)
+    assert got == want
