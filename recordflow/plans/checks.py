@@ -216,28 +216,31 @@ FIELD_TYPE_KINDS = {
 }
 # Declared types that accept a JSON number or text holding a number.
 NUMERIC_FIELD_TYPES = ("decimal(18,4)",)
-# Largest expected-field table accepted; the table is configuration of fixed size.
+# Largest expected-field table built into one projection; larger tables are joined.
 MAX_SCHEMA_FIELDS = 10000
 
 
-def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
+def schema_conformance(spark: SparkSession, root: str, max_fields: int = MAX_SCHEMA_FIELDS) -> DataFrame:
     """Per distinct record whose payload parses and whose (type, schema version) has an expected
     field list: required fields that are missing or null, present fields of the wrong JSON
     kind, and whether both lists are empty.
 
-    The expected fields are a fixed-size configuration table; it is read once to build one
-    projection over the records, so checking adds no join or shuffle.
+    The expected fields are a configuration table. Up to ``max_fields`` rows, it is read once
+    to build one projection over the records, so checking adds no join or shuffle. A larger
+    table is joined to the records instead, one row per record and expected field, and the
+    results are grouped per record.
     """
-    fields = read_table(spark, root, "type_schemas").select(
-        "record_type", "version", "field_path", "field_type", "required").limit(MAX_SCHEMA_FIELDS + 1).collect()
-    if len(fields) > MAX_SCHEMA_FIELDS:
-        raise ValueError("type_schemas is larger than a configuration table")
+    schemas = read_table(spark, root, "type_schemas").select(
+        "record_type", "version", "field_path", "field_type", "required")
+    fields = schemas.limit(max_fields + 1).collect()
     d = distinct_records(spark, root).select("record_id", "record_type", "payload")
     doc = parse_json_object(F.col("payload"))
     d = d.select("record_id", kind_name(F.col("record_type")).alias("t"), doc.alias("_doc"))
     d = d.where(F.col("_doc").isNotNull()).withColumn(
         "version", F.when(F.schema_of_variant(F.variant_get("_doc", "$.schema", "variant")) == "BIGINT",
                           F.try_variant_get("_doc", "$.schema", "int")))
+    if len(fields) > max_fields:
+        return _conformance_by_join(d, schemas)
     # One column per field path with its JSON kind, and whether it is text holding a number
     # where a numeric field type asks for that; the checks below only compare these columns.
     paths = sorted({f["field_path"] for f in fields})
@@ -284,6 +287,29 @@ def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("ok", (F.size("missing") == 0) & (F.size("mismatched") == 0))
 
 
+def _conformance_by_join(d: DataFrame, schemas: DataFrame) -> DataFrame:
+    """schema_conformance for an expected-field table of any size: records joined to their
+    expected fields, each field's JSON kind read at its path, lists gathered per record."""
+    s = schemas.select(F.col("record_type").alias("t"), "version", "field_path", "field_type", "required")
+    j = d.join(s, ["t", "version"])
+    x = F.variant_get(F.col("_doc"), F.concat(F.lit("$."), F.col("field_path")), "variant")
+    j = j.select("record_id", "t", "version", "field_path", "field_type", "required",
+                 json_kind(x).alias("kind"), F.try_variant_get(x, "$", "string").alias("text"))
+    kind = F.col("kind")
+    accepted = F.create_map(*[v for t, kinds in FIELD_TYPE_KINDS.items() for v in (F.lit(t), F.array(*map(F.lit, kinds)))])
+    text_number = (kind == "string") & F.coalesce(F.col("text").rlike(NUMERIC_TEXT.pattern), F.lit(False))
+    fits = F.when(F.col("field_type").isin(*NUMERIC_FIELD_TYPES), kind.isin("integer", "number") | text_number) \
+        .otherwise(F.array_contains(F.coalesce(F.element_at(accepted, F.col("field_type")),
+                                               F.array(F.col("field_type"))), kind))
+    present = kind.isNotNull() & (kind != "null")
+    out = j.groupBy("record_id", "t", "version").agg(
+        F.array_sort(F.collect_list(F.when(F.col("required") & ~present, F.col("field_path")))).alias("missing"),
+        F.array_sort(F.collect_list(F.when(present & ~fits, F.col("field_path")))).alias("mismatched"),
+    )
+    return out.select("record_id", F.col("t").alias("record_type"), "version", "missing", "mismatched",
+                      ((F.size("missing") == 0) & (F.size("mismatched") == 0)).alias("ok"))
+
+
 SCHEMA_CONFORMANCE_SQL = DISTINCT_RECORDS_SQL + f""", p AS (
   SELECT record_id, lower(trim(record_type)) AS t, {PAYLOAD_DOC_SQL} AS doc FROM d
 ), v AS (
