@@ -197,25 +197,18 @@ def try_map(
 
     @F.pandas_udf(result_type)
     def apply(ok: pd.Series, *cols: pd.Series) -> pd.DataFrame:
-        values, messages, klasses, traces = [], [], [], []
-        for i in range(len(ok)):
-            if not ok.iat[i]:
-                values.append(None)
-                messages.append(None)
-                klasses.append(None)
-                traces.append(None)
+        n = len(ok)
+        values, messages, klasses, traces = [None] * n, [None] * n, [None] * n, [None] * n
+        args_by_col = [[None if _is_missing(x) else x for x in c.tolist()] for c in cols]
+        for i, good in enumerate(ok.tolist()):
+            if not good:
                 continue
-            args = [None if _is_missing(c.iat[i]) else c.iat[i] for c in cols]
             try:
-                values.append(fn(*args))
-                messages.append(None)
-                klasses.append(None)
-                traces.append(None)
+                values[i] = fn(*[a[i] for a in args_by_col])
             except Exception as exc:
-                values.append(None)
-                messages.append(str(exc))
-                klasses.append(type(exc).__name__)
-                traces.append(_traceback.format_exc())
+                messages[i] = str(exc)
+                klasses[i] = type(exc).__name__
+                traces[i] = _traceback.format_exc()
         return pd.DataFrame({"value": values, "message": messages, "klass": klasses, "traceback": traces})
 
     r = apply(F.col(ERROR).isNull(), *[F.col(c) for c in inputs])
