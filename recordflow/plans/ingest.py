@@ -199,7 +199,18 @@ def rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_json(spark: SparkSession, root: str) -> DataFrame:
-    """Clean records as JSON object texts that keep null fields and exact decimal digits."""
+    """Export the clean records as JSON lines files into a fresh folder and return the written
+    lines with their record_id: one JSON object per record that keeps null fields and exact
+    decimal digits."""
+    out = work_dir(spark, "json-export")
+    run_json_export(spark, root, out)
+    lines = spark.read.text(out)
+    return lines.select(F.get_json_object("value", "$.record_id").cast("bigint").alias("record_id"),
+                        F.col("value").alias("doc"))
+
+
+def json_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Clean records as JSON object texts, without writing files."""
     c = clean_records(spark, root)
     return c.select("record_id", json_rows(c, EXPORT_COLUMNS))
 

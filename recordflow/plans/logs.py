@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.json import at_path, json_int, json_kind, json_string, parse_json_object
 from recordflow.operators.groups import rest_rows
-from recordflow.sources.tables import read_table
+from recordflow.sources.tables import ensure_checkpoint_dir, read_table, work_dir
 
 PARSED_COLUMNS = ("line_id", "run_id", "logged_at", "level", "msg", "status", "time_ms", "fn", "delta_t")
 # Relative accuracy parameter of the percentile sketch (1 / accuracy of the rank).
@@ -62,14 +62,20 @@ def run_parse_log(spark: SparkSession, root: str, out_path: str, quarantine_path
 
     The parsed lines are checkpointed once so the text is parsed a single time for both outputs.
     """
-    from recordflow.sources.tables import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     parsed = parse_lines(log_lines(spark, root)).checkpoint()
     structured(parsed).write.mode("overwrite").parquet(out_path)
     quarantine(parsed).write.mode("overwrite").parquet(quarantine_path)
 
 
+def log_parse_job(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the log lines into a structured table and a quarantine table, both written to a
+    fresh folder, and return the structured table."""
+    base = work_dir(spark, "log-parse")
+    run_parse_log(spark, root, f"{base}/structured", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/structured")
+
+
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     return quarantine(parse_lines(log_lines(spark, root)))
 
@@ -78,6 +84,9 @@ def _is_object_sql(col: str) -> str:
     return rf"(regexp_matches({col}, '^\s*\{{') AND json_valid({col}))"
 
 
+QUARANTINE_SQL = f"SELECT line_id, line AS text FROM log_lines WHERE NOT coalesce({_is_object_sql('line')}, false)"
+
+
 PARSE_LOG_SQL = rf"""SELECT line_id, run_id, logged_at,
   CASE WHEN json_type(line, '$.level') = 'VARCHAR' THEN json_extract_string(line, '$.level') END AS level,
   CASE WHEN json_type(line, '$.msg') = 'VARCHAR' THEN json_extract_string(line, '$.msg') END AS msg,

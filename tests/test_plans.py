@@ -28,6 +28,7 @@ JOBS = [
     (rejects.reject_class_and_later_steps, rejects.REJECT_CLASS_AND_LATER_STEPS_SQL),
     (rejects.context_field, rejects.CONTEXT_FIELD_SQL),
     (logs.parse_log, logs.PARSE_LOG_SQL),
+    (logs.log_parse_job, logs.PARSE_LOG_SQL),
     (logs.perf_report, logs.PERF_REPORT_SQL),
     (logs.slowest_calls, logs.SLOWEST_CALLS_SQL),
     (logs.lines_after_first, logs.LINES_AFTER_FIRST_SQL),
@@ -96,3 +97,14 @@ def test_schema_conformance_by_join_matches_sql(spark, data_root, folder):
     names, expected = duck(checks.SCHEMA_CONFORMANCE_SQL, root)
     assert df.columns == names
     assert sorted(rows_of(df), key=repr) == sorted((tuple(norm(x) for x in r) for r in expected), key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_log_parse_writes_structured_and_quarantine_tables(spark, data_root, folder, tmp_path):
+    root = str(data_root / folder)
+    logs.run_parse_log(spark, root, str(tmp_path / "structured"), str(tmp_path / "quarantine"))
+    for path, sql in (("structured", logs.PARSE_LOG_SQL), ("quarantine", logs.QUARANTINE_SQL)):
+        df = spark.read.parquet(str(tmp_path / path))
+        names, expected = duck(sql, root)
+        assert df.columns == names
+        assert sorted(rows_of(df), key=repr) == sorted((tuple(norm(x) for x in r) for r in expected), key=repr)
