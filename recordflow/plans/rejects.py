@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from recordflow.functions.text import last_frame, message_template
 from recordflow.operators.groups import find_first, find_first_truthy, head_tail, last_row_per_group
 from recordflow.operators.nested import get_key, pairs_to_map
-from recordflow.operators.results import error_report, error_value
-from recordflow.sources.tables import read_table
+from recordflow.operators.results import ERROR, error_report, error_value
+from recordflow.sources.tables import ensure_checkpoint_dir, read_table
 
 # Base of the error identifiers in reject reports.
 URN_BASE = "urn:recordjob"
@@ -204,18 +204,27 @@ WHERE coalesce(retryable, false) AND step IN ('resolve_entity', 'write_sink')
 
 
 def retry_due_records(spark: SparkSession, root: str, reject_path: str, run_id: int) -> DataFrame:
-    """Re-run the ingest checks for the records due for a retry and append the new failures to
-    the reject log at ``reject_path`` under ``run_id``. Returns the checked rows."""
+    """Re-run the ingest checks for the records due for a retry, as run ``run_id``, and append
+    the records that fail again to the reject log at ``reject_path``, in the reject log's
+    schema. New reject ids lie above the largest id already in that log. Returns one row per
+    retried record with its outcome: the failing step, or NULL when it now passes."""
     from recordflow.plans.ingest import checked_records
 
     due = due_retries(spark, root).select("record_id")
     records = read_table(spark, root, "source_records").join(due, "record_id", "left_semi")
-    checked = checked_records(records)
-    e = F.col("_error")
-    new_rejects = checked.where(e.isNotNull()).select(
-        F.lit(run_id).cast("bigint").alias("run_id"), "record_id", "batch_id",
+    ensure_checkpoint_dir(spark)
+    checked = checked_records(records).select("record_id", "batch_id", F.col(ERROR)).checkpoint()
+    # One scalar: the largest reject id in the log, read before the append.
+    top = spark.read.parquet(reject_path).agg(F.coalesce(F.max("reject_id"), F.lit(0))).first()[0]
+    e = F.col(ERROR)
+    again = checked.where(e.isNotNull()).select(
+        (F.lit(top + 1) + F.monotonically_increasing_id()).alias("reject_id"),
+        F.lit(run_id).cast("bigint").alias("run_id"), "record_id",
         F.current_timestamp().cast("timestamp_ntz").alias("failed_at"),
-        e["name"].alias("step"), e["code"].alias("code"), e["klass"].alias("klass"),
-        e["message"].alias("message"))
-    new_rejects.write.mode("append").parquet(reject_path)
-    return checked
+        e["name"].alias("step"), e["code"].alias("code"), e["klass"].alias("klass"), e["message"].alias("message"),
+        F.array(F.struct(F.lit("batch").alias("key"), F.col("batch_id").cast("string").alias("value"))).alias("ctx"),
+        F.lit(False).alias("retryable"), F.lit(None).cast("string").alias("traceback"),
+        F.lit(None).cast("int").alias("retry_ok"),
+    )
+    again.write.mode("append").parquet(reject_path)
+    return checked.select("record_id", e["name"].alias("step"))
