@@ -24,7 +24,7 @@ from recordflow.functions.values import account_key, currency_code, kind_name
 from recordflow.operators.groups import first_rows
 from recordflow.operators.results import ERROR, step, try_steps
 from recordflow.sources.jsonl import json_rows, write_json
-from recordflow.sources.tables import ensure_checkpoint_dir, read_table, work_dir, write_partitions
+from recordflow.sources.tables import read_table, work_dir, write_partitions
 
 # Record kinds the job accepts.
 RECORD_TYPES = ("payment", "invoice", "refund", "adjustment", "account")
@@ -147,12 +147,15 @@ def run_ingest(
     """Run the ingest job for all batches, or only for the batch_id values in ``batches``.
 
     Deduplication always looks at every delivery, so a record redelivered in a rerun batch
-    is kept from its earliest batch. The checked rows are checkpointed once and then written
-    to both tables; only the (ingest_date, batch_id) partitions of the clean table and the
-    batch_id partitions of the reject table that the run produces are replaced.
+    is kept from its earliest batch. The checked rows are written once as a Parquet table in a
+    fresh folder under the shared checkpoint folder, which cuts the lineage; each output then
+    reads only its own columns, with the filter on the failing step pushed into the scan.
+    Only the (ingest_date, batch_id) partitions of the clean table and the batch_id partitions
+    of the reject table that the run produces are replaced.
     """
-    ensure_checkpoint_dir(spark)
-    outcomes = _outcomes(records, batches).checkpoint()
+    staged = work_dir(spark, "ingest-outcomes")
+    _outcomes(records, batches).write.parquet(staged)
+    outcomes = spark.read.parquet(staged)
     good = outcomes.where(F.col("step").isNull()).select(*CLEAN_COLUMNS)
     bad = outcomes.where(F.col("step").isNotNull()).select(*REJECT_COLUMNS)
     write_partitions(good, clean_path, ["ingest_date", "batch_id"])
