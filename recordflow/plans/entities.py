@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.values import account_key
 from recordflow.operators.groups import last_row_per_group, next_in_order
-from recordflow.sources.tables import ensure_checkpoint_dir, read_table
+from recordflow.sources.tables import read_table, work_dir, write_partitions
 
 STATE_COLUMNS = ("entity_key", "seq", "changed_at", "change_id", "display_name", "tier", "credit_limit", "email")
 ORDER = ("seq", "changed_at", "change_id")
 # Sequence numbers per bucket when ordering one account's changes across tasks.
 SEQ_BUCKET = 1024
+# Hash buckets (partitions) of the account state table.
+STATE_BUCKETS = 64
 # Point in time of the default snapshot.
 SNAPSHOT_AT = dt.datetime(2026, 4, 1, 0, 0, 0)
 
@@ -90,22 +92,34 @@ def merge_state(state: DataFrame, changes: DataFrame) -> DataFrame:
     return winners(state.select(*cols).unionByName(changes.select(*cols)))
 
 
-def run_entity_upsert(spark: SparkSession, changes: DataFrame, state_path: str) -> DataFrame:
+def state_bucket(key: F.Column, buckets: int = STATE_BUCKETS) -> F.Column:
+    """The state-table partition of an account key."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def run_entity_upsert(
+    spark: SparkSession, changes: DataFrame, state_path: str, buckets: int = STATE_BUCKETS,
+) -> DataFrame:
     """Merge a change feed into the state table at ``state_path`` (created when absent).
 
-    Updates, inserts and deletes are applied by rewriting the state from the merge result; the
-    result is checkpointed first, so the state files are never read and overwritten by one job.
+    The state table is partitioned by a hash bucket of the account key. A run reads only the
+    buckets its feed touches (the semi join on the partition column prunes the others), merges
+    them with the feed, stages the result as a Parquet table in a fresh folder under the
+    shared checkpoint folder, and replaces just those buckets. Updates, inserts and deletes
+    are applied this way; merging the same feed again, or an older change, changes nothing.
     Returns the current-state view of the new table.
     """
-    ensure_checkpoint_dir(spark)
-    new = normalized_changes(changes)
+    new = normalized_changes(changes).withColumn("bucket", state_bucket(F.col("entity_key"), buckets))
     try:
         state = spark.read.parquet(state_path)
-        merged = merge_state(state, new)
     except AnalysisException:
         merged = winners(new)
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").parquet(state_path)
+    else:
+        touched = new.select("bucket").distinct()
+        merged = merge_state(state.join(touched, "bucket", "left_semi"), new)
+    staged = work_dir(spark, "entity-state")
+    merged.withColumn("bucket", state_bucket(F.col("entity_key"), buckets)).write.parquet(staged)
+    write_partitions(spark.read.parquet(staged), state_path, ["bucket"])
     return read_current(spark, state_path)
 
 

@@ -40,3 +40,18 @@ def test_merge_into_existing_state_is_idempotent(spark, data_root, tmp_path):
     again = entities.run_entity_upsert(spark, changes, state)
     assert sorted(map(tuple, spark.read.parquet(state).collect()), key=repr) == first
     assert_same_rows(again, entities.ENTITY_UPSERT_SQL, root)
+
+
+def test_merge_rewrites_only_touched_buckets(spark, data_root, tmp_path):
+    root = str(data_root / "sf0.01")
+    changes = read_table(spark, root, "entity_changes")
+    state = tmp_path / "state"
+    entities.run_entity_upsert(spark, changes, str(state))
+    before = {p.name: sorted(f.name for f in p.iterdir()) for p in state.iterdir() if p.is_dir()}
+    one = changes.where(F.upper(F.trim("entity_key")) == changes.select(
+        F.max(F.upper(F.trim("entity_key")))).first()[0])
+    entities.run_entity_upsert(spark, one, str(state))
+    after = {p.name: sorted(f.name for f in p.iterdir()) for p in state.iterdir() if p.is_dir()}
+    changed = [b for b in before if before[b] != after.get(b)]
+    assert len(changed) == 1
+    assert_same_rows(entities.read_current(spark, str(state)), entities.ENTITY_UPSERT_SQL, root)
