@@ -10,11 +10,13 @@ patterns with counts. Each piece then finds its place by its rank among the piec
 from __future__ import annotations
 
 import heapq
+import json
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,9 @@ from pyspark.sql import types as T
 from recordflow.llm.bpe import ROWS, encoder, read_spec
 from recordflow.sources.tables import read_table, work_dir
 
+#: How byte-level BPE splits text into words before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 SEQUENCE = 1024
 SLICE = 50_000  # pieces of one length that one task ranks
 
@@ -70,9 +75,33 @@ def places(patterns: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, list[
     return list(runs.items())
 
 
+def byte_encoding(spec: str) -> tiktoken.Encoding:
+    """A faster encoder for the vocabulary of a byte-level BPE tokenizer's JSON description.
+
+    The description writes each byte as a character: printable ones as they are, the others, in
+    order, as those from 256 on.
+    """
+    described = json.loads(spec)
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {x["content"]: x["id"] for x in described["added_tokens"]}
+    ranks = {bytes(map(byte.__getitem__, token)): i for token, i in described["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encode_document(encoding: tiktoken.Encoding, spec: str, text: str) -> bytes:
+    """Ids of a whole text, as little-endian unsigned 32-bit integers."""
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+    except ValueError:  # its pattern gives up on very long white space
+        return encoder(spec).encode([text])[0]
+
+
 def token_pieces(docs: DataFrame, spec: str, text: str = "text", end_id: int = 0, capacity: int = SEQUENCE) -> DataFrame:
     """Tokens of each document and ``end_id``, in pieces of at most ``capacity``.
 
+    ``spec`` is the JSON description of a byte-level BPE tokenizer.
     The text column gives way to ``start`` (tokens of the document before the piece), ``length``,
     ``tokens`` (binary, little-endian unsigned 32-bit ids) and ``doc_tokens``. A null or empty text
     is one piece that holds only ``end_id``. Columns named like these are replaced.
@@ -86,13 +115,13 @@ def token_pieces(docs: DataFrame, spec: str, text: str = "text", end_id: int = 0
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        enc = encoder(shared.value)
+        encoding = byte_encoding(shared.value)
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(at, ROWS)
                 row, start, tokens, total = [], [], [], []
-                for i, x in enumerate(enc.encode([x or "" for x in batch.column(text).to_pylist()])):
-                    ids = x + end
+                for i, x in enumerate(batch.column(text).to_pylist()):
+                    ids = encode_document(encoding, shared.value, x or "") + end
                     for a in range(0, len(ids), 4 * capacity):
                         row.append(i)
                         start.append(a // 4)
