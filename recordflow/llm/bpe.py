@@ -17,8 +17,8 @@ from collections.abc import Iterator
 from struct import pack
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -152,7 +152,7 @@ def encoder(spec: str, leaf: int = LEAF) -> Encoder:
 
 
 def read_spec(name: str, folder: str | None = None) -> str:
-    """A tokenizer's JSON description; its folder defaults to that in ``TOKENIZER_DIR``."""
+    """Content of a tokenizer file; its folder defaults to that in ``TOKENIZER_DIR``."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
         return f.read()
 
@@ -188,20 +188,26 @@ def decode_ids(rows: DataFrame, spec: str, ids: str = "ids", text: str = "decode
 
     Null or no ids give an empty text. A column named like ``text`` is replaced.
     """
+    names = [c for c in rows.columns if c.lower() != text.lower()]
+    schema = T.StructType([*(rows.schema[n] for n in names), T.StructField(text, T.StringType())])
     shared = rows.sparkSession.sparkContext.broadcast(spec)
 
-    @F.pandas_udf("string")
-    def decoded(found: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(shared.value)
-        if json.loads(shared.value).get("decoder"):
-            one = lambda x: tokenizer.decode(x.tolist(), skip_special_tokens=False)
-        else:  # then a text is its tokens with blanks between
-            tokens = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-            one = lambda x: " ".join(map(tokens.__getitem__, x.tolist()))
-        for batch in found:
-            yield pd.Series(["" if x is None else one(x) for x in batch], dtype=object)
-
-    return rows.withColumn(text, decoded(F.col(ids)))
+        tokens = pa.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())])
+        has_decoder = bool(json.loads(shared.value).get("decoder"))
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(at, ROWS)
+                found = batch.column(ids)
+                if has_decoder:
+                    texts = pa.array(tokenizer.decode_batch([x or [] for x in found.to_pylist()], skip_special_tokens=False))
+                else:  # then a text is its tokens with blanks between
+                    ends = pc.subtract(found.offsets, found.offsets[0])
+                    texts = pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(found.flatten())), " ")
+                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), texts], names=[*names, text])
+
+    return rows.select(*names).mapInArrow(run, schema)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
