@@ -4,7 +4,6 @@ from recordflow.functions.json import (
     at_path,
     json_int,
     json_kind,
-    json_number_or_numeric_text,
     json_string,
     parse_json_object,
 )
@@ -13,6 +12,6 @@ from recordflow.functions.values import account_key, currency_code, kind_name, t
 
 __all__ = [
     "account_key", "anchored", "at_path", "currency_code", "json_int", "json_kind",
-    "json_number_or_numeric_text", "json_string", "kind_name", "last_frame",
+    "json_string", "kind_name", "last_frame",
     "message_template", "parse_json_object", "truthy",
 ]

@@ -14,21 +14,37 @@ from pyspark.sql import functions as F
 KINDS = ("string", "integer", "number", "boolean", "null", "object", "array")
 
 
+# Integers beyond 64 bits are kept as decimals of 19 digits or more; shorter ones without a fraction,
+# such as 5.00, were written with a point.
+LONG_INTEGER = r"^DECIMAL\((?:19|[23][0-9]),0\)$"
+
+# Stands behind the document while it is parsed; text after the document displaces it.
+END = "end of document"
+
+
 def parse_json_object(text: Column) -> Column:
-    """The document as a variant when ``text`` is one JSON object without repeated keys, else NULL."""
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+    """The document as a variant when ``text`` is one complete JSON object without repeated keys,
+    else NULL.
+
+    The parser stops after the first value, so the text is parsed once as the first element of
+    a list that must go on with a known second one.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
+    complete = F.transform(F.array(listed), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == END, F.variant_get(v, "$[0]", "variant")))
+    return F.when(text.rlike(r"^\s*\{"), F.element_at(complete, 1))
 
 
 def json_kind(v: Column) -> Column:
     """JSON kind of a variant value: string, integer, number, boolean, null, object or array.
 
-    Integers are values written without fraction or exponent that fit in 64 bits.
+    Integers are values written without fraction or exponent, of up to 38 digits.
     NULL for SQL NULL (an absent path).
     """
     s = F.schema_of_variant(v)
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(s == "BIGINT", "integer")
+        .when((s == "BIGINT") | s.rlike(LONG_INTEGER), "integer")
         .when(s == "STRING", "string")
         .when(s == "BOOLEAN", "boolean")
         .when(s == "VOID", "null")
@@ -53,10 +69,3 @@ def json_string(v: Column, path: str) -> Column:
     """The value at ``path`` when it is a JSON string, else NULL."""
     x = at_path(v, path)
     return F.when(F.schema_of_variant(x) == "STRING", F.variant_get(x, "$", "string"))
-
-
-def json_number_or_numeric_text(v: Column, path: str, dtype: str) -> Column:
-    """A JSON number, or a JSON string holding a number, as ``dtype``; else NULL."""
-    x = at_path(v, path)
-    kind = json_kind(x)
-    return F.when(kind.isin("integer", "number", "string"), F.try_variant_get(x, "$", dtype))

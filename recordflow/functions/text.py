@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 
 def anchored(pattern: str) -> str:
-    """A Java regex that matches ``pattern`` only at the start of the text."""
-    return f"^(?:{pattern})"
+    """A regex that matches ``pattern`` only at the start of the text. Character classes such as
+    ``\\w`` cover all scripts, and only ``\\n`` ends a line."""
+    return f"(?Ud)^(?:{pattern})"
 
 
 def message_template(c: Column) -> Column:

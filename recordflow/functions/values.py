@@ -29,6 +29,11 @@ def truthy(c: Column, dtype: T.DataType) -> Column:
     return F.coalesce(test, F.lit(False))
 
 
+def wall_micros(c: Column) -> Column:
+    """Microseconds of a wall-clock time since 1970, whatever the session's time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+
+
 def account_key(c: Column) -> Column:
     """Account key as compared across tables: upper case, blanks trimmed."""
     return F.upper(F.trim(c))

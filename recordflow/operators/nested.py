@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.functions.json import json_kind, parse_json_object
+from recordflow.operators.results import barrier
 
 
 def pair_value(pairs: Column, key: str) -> Column:
@@ -60,13 +61,12 @@ _KIND_FOR_TYPE = {
 }
 
 
-def json_path_value(doc: Column, path: Sequence[str], dtype: str, default=None) -> Column:
-    """Nested value at ``path`` of a JSON object text.
+def json_path_value(v: Column, path: Sequence[str], dtype: str, default=None) -> Column:
+    """Nested value at ``path`` of a parsed JSON object.
 
-    ``default`` when the text is not one JSON object, or a step of the path is absent or not
+    ``default`` when there is no object, or a step of the path is absent or not
     an object; NULL for a stored JSON null or a value of another kind than ``dtype``.
     """
-    v = parse_json_object(doc)
     x = F.variant_get(v, _json_path(path), "variant")
     kinds = _KIND_FOR_TYPE.get(dtype)
     typed = F.try_variant_get(x, "$", dtype)
@@ -87,7 +87,8 @@ def get_path(
         raise ValueError("get_path needs a non-empty path")
     col_type = df.schema[c].dataType
     if isinstance(col_type, T.StringType):
-        return df.withColumn(out, json_path_value(F.col(c), path, dtype, default))
+        parsed = barrier(df.withColumn("_parsed", parse_json_object(F.col(c))), "_parsed")
+        return parsed.withColumn(out, json_path_value(F.col("_parsed"), path, dtype, default)).drop("_parsed")
     dflt = F.lit(default).cast(dtype)
     cur, cur_type = F.col(c), col_type
     present = F.lit(True)
@@ -142,7 +143,8 @@ def check_schema(
     kind not allowed. Missing fields, nulls and extra fields pass. ``typed`` maps output
     columns to (path, type) and yields those values for documents that fit, NULL otherwise.
     """
-    v = parse_json_object(F.col(c))
+    df = barrier(df.withColumn("_parsed", parse_json_object(F.col(c))), "_parsed")
+    v = F.col("_parsed")
     bad = v.isNull()
     for path, kinds in expected.items():
         x = F.variant_get(v, _json_path(path.split(".")), "variant")
@@ -152,4 +154,4 @@ def check_schema(
     for name, (path, dtype) in (typed or {}).items():
         x = F.variant_get(v, _json_path(path.split(".")), "variant")
         out_df = out_df.withColumn(name, F.when(~F.col(out), F.try_variant_get(x, "$", dtype)))
-    return out_df
+    return out_df.drop("_parsed")

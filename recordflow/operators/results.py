@@ -69,11 +69,6 @@ def with_errors(df: DataFrame) -> DataFrame:
     return df.withColumn(ERROR, F.lit(None).cast(ERROR_TYPE))
 
 
-def is_ok(df: DataFrame | None = None) -> Column:
-    """True for rows without a failure."""
-    return F.col(ERROR).isNull()
-
-
 def validate(
     df: DataFrame,
     check: Column,
@@ -96,15 +91,15 @@ def step(name: str, check: Column, code=500, message="", klass="") -> Callable[[
     return lambda df: validate(df, check, name, message=message, code=code, klass=klass)
 
 
-def barrier(df: DataFrame) -> DataFrame:
-    """Stop later filters on ``_error`` from being pushed below the steps that built it.
+def barrier(df: DataFrame, column: str = ERROR) -> DataFrame:
+    """Stop later uses of a column from being inlined into the steps that built it.
 
-    Without it, Catalyst inlines every step into a filter on ``_error`` and the plan grows
-    exponentially with the number of steps. Every row is kept; filters on other columns
+    Without it, Catalyst repeats every step in a filter on ``_error``, and the plan grows
+    exponentially with the number of steps; a parsed document would be parsed for each field. Every row is kept; filters on other columns
     still reach the scan.
     """
-    others = [c for c in df.columns if c != ERROR]
-    return df.select(*others, F.explode(F.array(F.col(ERROR))).alias(ERROR))
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, F.explode(F.array(F.col(column))).alias(column))
 
 
 def try_steps(df: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:

@@ -153,7 +153,7 @@ SELECT record_id, k FROM k WHERE k <> 0"""
 # ---------------------------------------------------------------- fallible user function
 
 # A decimal number written as text: optional sign, digits, optional point.
-NUMERIC_TEXT = re.compile(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$")
+NUMERIC_TEXT = re.compile(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)")
 _FOUR_PLACES = decimal.Decimal("0.0001")
 _MAX_TOTAL = decimal.Decimal("99999999999999.9999")
 
@@ -171,6 +171,10 @@ def _unique_keys(pairs):
     return out
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def parse_total(payload: str) -> decimal.Decimal:
     """The payload's ``total`` (a JSON number, or text holding a decimal number) as a
     decimal with four places. Raises for an unparseable payload and a missing, null or
@@ -178,15 +182,15 @@ def parse_total(payload: str) -> decimal.Decimal:
     if payload is None:
         raise ValueError("payload is null")
     doc = json.loads(payload, object_pairs_hook=_unique_keys, parse_float=decimal.Decimal,
-                     parse_int=decimal.Decimal)
+                     parse_int=decimal.Decimal, parse_constant=_no_constant)
     if not isinstance(doc, dict):
         raise TypeError("payload is not a JSON object")
     total = doc.get("total")
     if total is None:
         raise KeyError("total is absent or null")
     if isinstance(total, str):
-        if not NUMERIC_TEXT.match(total):
-            raise ValueError(f"total is not numeric: {total[:40]!r}")
+        if not NUMERIC_TEXT.fullmatch(total):
+            raise ValueError(f"total is not numeric: {total!r}")
         total = decimal.Decimal(total)
     elif isinstance(total, bool) or not isinstance(total, decimal.Decimal):
         raise TypeError(f"total is a {type(total).__name__}")

@@ -74,7 +74,7 @@ SELECT entity_key, seq, changed_at, change_id, display_name, tier, credit_limit,
 
 def entity_snapshot(spark: SparkSession, root: str, at: dt.datetime = SNAPSHOT_AT) -> DataFrame:
     """Account state as it stood at ``at``, from the changes recorded up to then."""
-    c = entity_changes(spark, root).where(F.col("changed_at") <= F.lit(at).cast("timestamp_ntz"))
+    c = entity_changes(spark, root).where(F.col("changed_at") <= F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz"))
     return current_state(c)
 
 
@@ -112,7 +112,9 @@ def run_entity_upsert(
     new = normalized_changes(changes).withColumn("bucket", state_bucket(F.col("entity_key"), buckets))
     try:
         state = spark.read.parquet(state_path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         merged = winners(new)
     else:
         touched = new.select("bucket").distinct()

@@ -150,8 +150,8 @@ def run_ingest(
     is kept from its earliest batch. The checked rows are written once as a Parquet table in a
     fresh folder under the shared checkpoint folder, which cuts the lineage; each output then
     reads only its own columns, with the filter on the failing step pushed into the scan.
-    Only the (ingest_date, batch_id) partitions of the clean table and the batch_id partitions
-    of the reject table that the run produces are replaced.
+    Only the partitions of the batches in the run are replaced. Those to which the run writes
+    nothing any more, such as the rejects of a repaired batch, are emptied.
     """
     staged = work_dir(spark, "ingest-outcomes")
     _outcomes(records, batches).write.parquet(staged)
@@ -159,8 +159,25 @@ def run_ingest(
     good = outcomes.where(F.col("step").isNull()).select(*CLEAN_COLUMNS)
     bad = outcomes.where(F.col("step").isNotNull()).select(*REJECT_COLUMNS)
     write_partitions(good, clean_path, ["ingest_date", "batch_id"])
+    if batches is not None:
+        _empty_stale(good, batches, clean_path, ["ingest_date", "batch_id"])
     if write_rejects:
         write_partitions(bad, reject_path, ["batch_id"])
+        if batches is not None:
+            _empty_stale(bad, batches, reject_path, ["batch_id"])
+
+
+def _empty_stale(new: DataFrame, batches: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Empty the table's partitions of ``batches`` that have no rows in ``new``."""
+    spark = new.sparkSession
+    stale = (spark.read.parquet(path).select(*partition_by).distinct()
+             .join(batches.select("batch_id"), "batch_id", "left_semi")
+             .join(new.select(*partition_by).distinct(), partition_by, "left_anti")
+             .select(*partition_by))
+    empty = new.drop(*partition_by).limit(0)
+    for row in stale.collect():  # at most the partitions of the batches in this run
+        folder = "/".join(f"{c}={row[c]}" for c in partition_by)
+        empty.write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
@@ -212,12 +229,6 @@ def export_json(spark: SparkSession, root: str) -> DataFrame:
                         F.col("value").alias("doc"))
 
 
-def json_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Clean records as JSON object texts, without writing files."""
-    c = clean_records(spark, root)
-    return c.select("record_id", json_rows(c, EXPORT_COLUMNS))
-
-
 def run_json_export(spark: SparkSession, root: str, out_path: str) -> None:
     """Write the clean records as JSON lines files under ``out_path``."""
     write_json(clean_records(spark, root).select(*EXPORT_COLUMNS), out_path)
@@ -237,16 +248,6 @@ def validation_summary(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("status", "step").agg(F.count(F.lit(1)).alias("n")))
 
 
-def first_failing_step(checked: DataFrame) -> Column:
-    """The failing step of a checked row, NULL when it passed."""
-    return F.col(ERROR)["name"]
-
-
-# DuckDB SQL stating the ingest rules over the raw tables, used as an independent check.
-# CHECKED_RECORDS_SQL is a WITH prefix that ends in the view ``chk``: one row per distinct
-# record with its normalized fields and first failing ``step`` (NULL when it passes).
-# SQL expression: the payload when it is one JSON object whose top level and attrs object
-# repeat no key, else NULL.
 PAYLOAD_DOC_SQL = r"""
     CASE WHEN payload IS NOT NULL AND regexp_matches(payload, '^\s*\{') AND json_valid(payload)
           AND len(json_keys(payload)) = len(list_distinct(json_keys(payload)))

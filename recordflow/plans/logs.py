@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordflow.operators.results import barrier
 from recordflow.functions.json import at_path, json_int, json_kind, json_string, parse_json_object
 from recordflow.operators.groups import rest_rows
 from recordflow.sources.tables import ensure_checkpoint_dir, read_table, work_dir
 
 PARSED_COLUMNS = ("line_id", "run_id", "logged_at", "level", "msg", "status", "time_ms", "fn", "delta_t")
+# Digits with an optional sign, point and exponent.
+NUMERIC_TEXT = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 # Relative accuracy parameter of the percentile sketch (1 / accuracy of the rank).
 PERCENTILE_ACCURACY = 10000
 
@@ -24,12 +27,14 @@ def log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def number_or_numeric_text(x: Column) -> Column:
     """A JSON number, or a JSON string holding a number, as double; else NULL."""
-    return F.when(json_kind(x).isin("integer", "number", "string"), F.try_variant_get(x, "$", "double"))
+    text = F.try_variant_get(x, "$", "string")
+    numeric = json_kind(x).isin("integer", "number") | (json_kind(x) == "string") & text.rlike(NUMERIC_TEXT)
+    return F.when(numeric, text.try_cast("double"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Log lines with their parsed document ``_doc``; NULL when the line is not a JSON object."""
-    return lines.withColumn("_doc", parse_json_object(F.col("line")))
+    return barrier(lines.withColumn("_doc", parse_json_object(F.col("line"))), "_doc")
 
 
 def structured(parsed: DataFrame) -> DataFrame:
@@ -76,10 +81,6 @@ def log_parse_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/structured")
 
 
-def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine(parse_lines(log_lines(spark, root)))
-
-
 def _is_object_sql(col: str) -> str:
     return rf"(regexp_matches({col}, '^\s*\{{') AND json_valid({col}))"
 
@@ -159,3 +160,31 @@ def lines_after_first(spark: SparkSession, root: str) -> DataFrame:
 
 LINES_AFTER_FIRST_SQL = """SELECT run_id, line_id, logged_at FROM log_lines
 QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY logged_at, line_id) > 1"""
+
+
+# How an unparsed line starts: a stack frame with its file, a warning with its first word.
+UNPARSED_FRAME = r'(?U)^\s*File "([^"]*)", line [0-9]+'
+UNPARSED_WARNING = r"(?U)^\s*WARN\s+([\p{L}\p{M}]*)"
+
+
+def unparsed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Log lines that are no JSON object, counted by kind and by the file or subject they name."""
+    line = F.col("line")
+    kind = (F.when(line.rlike(UNPARSED_FRAME), "frame").when(line.rlike(UNPARSED_WARNING), "warning")
+            .when(line.rlike(r"(?U)^\s*\{"), "cut_json").otherwise("other"))
+    subject = (F.when(kind == "frame", F.regexp_extract("line", UNPARSED_FRAME, 1))
+               .when(kind == "warning", F.nullif(F.regexp_extract("line", UNPARSED_WARNING, 1), F.lit(""))))
+    return (parse_lines(log_lines(spark, root)).where(F.col("_doc").isNull())
+            .groupBy(kind.alias("kind"), subject.alias("subject"))
+            .agg(F.count("*").alias("n"), F.count_distinct("run_id").alias("runs"), F.min("line_id").alias("first_line_id")))
+
+
+UNPARSED_LINES_SQL = rf"""
+WITH q AS (SELECT * FROM log_lines WHERE NOT coalesce({_is_object_sql('line')}, false)),
+k AS (SELECT *, CASE WHEN regexp_matches(line, '^\s*File "([^"]*)", line [0-9]+') THEN 'frame'
+    WHEN regexp_matches(line, '^\s*WARN\s+') THEN 'warning' WHEN regexp_matches(line, '^\s*\{{') THEN 'cut_json'
+    ELSE 'other' END AS kind FROM q)
+SELECT kind, CASE kind WHEN 'frame' THEN regexp_extract(line, '^\s*File "([^"]*)"', 1)
+    WHEN 'warning' THEN nullif(regexp_extract(line, '^\s*WARN\s+([\p{{L}}\p{{M}}]*)', 1), '') END AS subject,
+  count(*) AS n, count(DISTINCT run_id) AS runs, min(line_id) AS first_line_id
+FROM k GROUP BY ALL"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.functions.json import json_int, json_kind, json_string, parse_json_object
-from recordflow.functions.values import account_key, kind_name
+from recordflow.functions.values import account_key, kind_name, wall_micros
 from recordflow.operators.compose import concat_tables
 from recordflow.operators.filters import drop_falsy, filter_equals, filter_rows, filter_type, reject_rows
 from recordflow.operators.groups import find_by_type, first_truthy, not_empty, only_one, running_offset
@@ -213,7 +213,7 @@ def batch_tag_sequence(spark: SparkSession, root: str) -> DataFrame:
     d = deliveries(spark, root).select("batch_id", "ingested_at", "record_id", "tags").where(F.size("tags") > 0)
     copies = d.groupBy("batch_id", "ingested_at", "record_id").agg(
         F.first("tags").alias("tags"), F.count(F.lit(1)).alias("copies"))
-    minute = F.floor(F.unix_micros(F.col("ingested_at").cast("timestamp")) / 60_000_000)
+    minute = F.floor(wall_micros(F.col("ingested_at")) / 60_000_000)
     n = F.size("tags")
     placed = running_offset(copies, ["batch_id"], ["ingested_at", "record_id"], n * F.col("copies"), "offset",
                             minute)
@@ -458,14 +458,15 @@ HOT_ACCOUNTS_SQL = """SELECT entity_key, rows, rows / (SELECT count(*) FROM sour
 WHERE rows > 0.01 * (SELECT count(*) FROM source_records)"""
 
 
-def top_accounts(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """The ``n`` accounts with the most deliveries, in one aggregation pass.
+def top_accounts(spark: SparkSession, root: str, n: int = 10, min_share: float = 0.005) -> DataFrame:
+    """The ``n`` accounts with the most deliveries, of those with at least ``min_share`` of all.
 
     Counts are exact: partial counts are combined on every map task, so the shuffle carries
     one row per account and task however skewed the accounts are; the top rows are taken
     with a per-partition top-k."""
-    per = deliveries(spark, root).groupBy(account_key(F.col("entity_key")).alias("entity_key")).agg(
-        F.count(F.lit(1)).alias("est_rows"))
+    d = deliveries(spark, root)
+    per = d.groupBy(account_key(F.col("entity_key")).alias("entity_key")).agg(F.count(F.lit(1)).alias("est_rows"))
+    per = per.where(F.col("est_rows") >= min_share * d.select(F.count(F.lit(1))).scalar())
     return per.orderBy(F.col("est_rows").desc(), F.col("entity_key")).limit(n)
 
 

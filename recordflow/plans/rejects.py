@@ -177,18 +177,23 @@ def due_retries(spark: SparkSession, root: str, max_attempts: int = MAX_ATTEMPTS
     """Rejected records due for a retry: the latest reject is retryable, failed in a step a retry
     can cure and has not been retried successfully, and the record has fewer than
     ``max_attempts`` rejects. Adds the batch of the record's earliest delivery."""
-    r = reject_log(spark, root).select("record_id", "reject_id", "failed_at", "step", "retryable", "retry_ok")
+    due = due_records(reject_log(spark, root), max_attempts)
+    batch = _earliest_batch(spark, root, due.select("record_id"))
+    return due.join(batch, "record_id", "left")
+
+
+def due_records(rejects: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The records that a reject log says are due for a retry."""
+    r = rejects.select("record_id", "reject_id", "failed_at", "step", "retryable", "retry_ok")
     last = last_row_per_group(r, ["record_id"], ["failed_at", "reject_id"])
     counts = r.groupBy("record_id").agg(F.count(F.lit(1)).alias("attempts"))
-    due = (last.join(counts, "record_id")
+    return (last.join(counts, "record_id")
                .where(F.coalesce(F.col("retryable"), F.lit(False))
                       & F.col("step").isin(*RETRY_STEPS)
                       & ~F.coalesce(F.col("retry_ok") == 1, F.lit(False))
                       & (F.col("attempts") < max_attempts))
                .select("record_id", "attempts", F.col("step").alias("last_step"),
                        F.col("failed_at").alias("last_failed_at")))
-    batch = _earliest_batch(spark, root, due.select("record_id"))
-    return due.join(batch, "record_id", "left")
 
 
 DUE_RETRIES_SQL = """WITH l AS (
@@ -204,27 +209,76 @@ WHERE coalesce(retryable, false) AND step IN ('resolve_entity', 'write_sink')
 
 
 def retry_due_records(spark: SparkSession, root: str, reject_path: str, run_id: int) -> DataFrame:
-    """Re-run the ingest checks for the records due for a retry, as run ``run_id``, and append
-    the records that fail again to the reject log at ``reject_path``, in the reject log's
-    schema. New reject ids lie above the largest id already in that log. Returns one row per
-    retried record with its outcome: the failing step, or NULL when it now passes."""
+    """Check again the records that the reject log at ``reject_path`` says are due, as run ``run_id``.
+
+    Every outcome is appended to that log: a record that fails again with its new failure, one that
+    passes with ``retry_ok = 1`` under the step it had failed in, so it is no longer due. New
+    reject ids lie above the largest one there. Returns one row per retried record with its
+    failing step, or NULL when it now passes."""
     from recordflow.plans.ingest import checked_records
 
-    due = due_retries(spark, root).select("record_id")
+    log = spark.read.parquet(reject_path)
+    due = due_records(log).select("record_id", "last_step")
     records = read_table(spark, root, "source_records").join(due, "record_id", "left_semi")
     ensure_checkpoint_dir(spark)
-    checked = checked_records(records).select("record_id", "batch_id", F.col(ERROR)).checkpoint()
+    checked = (checked_records(records).select("record_id", "batch_id", F.col(ERROR))
+               .join(due, "record_id").checkpoint())
     # One scalar: the largest reject id in the log, read before the append.
-    top = spark.read.parquet(reject_path).agg(F.coalesce(F.max("reject_id"), F.lit(0))).first()[0]
+    top = log.agg(F.coalesce(F.max("reject_id"), F.lit(0))).first()[0]
     e = F.col(ERROR)
-    again = checked.where(e.isNotNull()).select(
+    outcomes = checked.select(
         (F.lit(top + 1) + F.monotonically_increasing_id()).alias("reject_id"),
         F.lit(run_id).cast("bigint").alias("run_id"), "record_id",
         F.current_timestamp().cast("timestamp_ntz").alias("failed_at"),
-        e["name"].alias("step"), e["code"].alias("code"), e["klass"].alias("klass"), e["message"].alias("message"),
+        F.coalesce(e["name"], "last_step").alias("step"), e["code"].alias("code"), e["klass"].alias("klass"),
+        F.coalesce(e["message"], F.lit("")).alias("message"),
         F.array(F.struct(F.lit("batch").alias("key"), F.col("batch_id").cast("string").alias("value"))).alias("ctx"),
         F.lit(False).alias("retryable"), F.lit(None).cast("string").alias("traceback"),
-        F.lit(None).cast("int").alias("retry_ok"),
+        e.isNull().cast("int").alias("retry_ok"),
     )
-    again.write.mode("append").parquet(reject_path)
+    outcomes.write.mode("append").parquet(reject_path)
     return checked.select("record_id", e["name"].alias("step"))
+
+
+def error_urn_daily(spark: SparkSession, root: str, urn_base: str = URN_BASE) -> DataFrame:
+    """Error reports per job, environment, day, identifier and status code.
+
+    Rejects are counted per run before the runs are joined, so a run with many costs no more.
+    """
+    per_run = reject_log(spark, root).groupBy(
+        "run_id", F.to_date("failed_at").alias("day"), "step", status_code("code").alias("code")).count()
+    jobs = read_table(spark, root, "job_runs").select("run_id", "job_name", "env")
+    urn = F.concat(F.lit(f"{urn_base}:error:"), F.col("step")).alias("urn")
+    return per_run.join(jobs, "run_id", "left").groupBy("job_name", "env", "day", urn, "code").agg(
+        F.sum("count").alias("n"))
+
+
+ERROR_URN_DAILY_SQL = """SELECT job_name, env, CAST(failed_at AS DATE) AS day, 'urn:recordjob:error:' || step AS urn,
+  CAST(coalesce(code, 500) AS INTEGER) AS code, count(*) AS n
+FROM reject_log LEFT JOIN job_runs USING (run_id) GROUP BY ALL"""
+
+
+def reject_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, its rejected records that are still open, how many can be retried and are due, and
+    the due share of the batch, to decide which batches to run again."""
+    log = reject_log(spark, root)
+    last = last_row_per_group(log.select("record_id", "reject_id", "failed_at", "retryable", "retry_ok"),
+                              ["record_id"], ["failed_at", "reject_id"])
+    still = last.where(~F.coalesce(F.col("retry_ok") == 1, F.lit(False))).select("record_id", F.lit(1).alias("open"), "retryable")
+    due = due_records(log).select("record_id", F.lit(1).alias("due"))
+    owners = read_table(spark, root, "source_records").groupBy("record_id").agg(
+        F.min_by("batch_id", F.struct("ingested_at", "batch_id")).alias("batch_id"))
+    per = owners.join(still.join(due, "record_id", "left"), "record_id", "left").groupBy("batch_id").agg(
+        F.count("open").alias("open_records"), F.count_if("retryable").alias("retryable"), F.count("due").alias("due"),
+        F.count("*").alias("records"))
+    return per.where("open_records > 0").withColumn("due_share", F.col("due") / F.col("records"))
+
+
+REJECT_BACKLOG_SQL = f"""WITH l AS (
+  SELECT * FROM reject_log QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY failed_at DESC, reject_id DESC) = 1
+), o AS (SELECT record_id, retryable FROM l WHERE retry_ok IS DISTINCT FROM 1),
+b AS (SELECT record_id, arg_min(batch_id, (ingested_at, batch_id)) AS batch_id FROM source_records GROUP BY 1)
+SELECT b.batch_id, count(o.record_id) AS open_records, count(*) FILTER (o.retryable) AS retryable,
+  count(q.record_id) AS due, count(*) AS records, count(q.record_id) / count(*) AS due_share
+FROM b LEFT JOIN o USING (record_id) LEFT JOIN ({DUE_RETRIES_SQL}) q USING (record_id)
+GROUP BY 1 HAVING count(o.record_id) > 0"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.filters import regex_match
 from recordflow.operators.groups import last_row_per_group
+from recordflow.functions.values import wall_micros
 from recordflow.sources.tables import read_table
 
 # Environments a job runs in; 'default' entries apply where an environment has none.
@@ -83,14 +84,14 @@ def overlapping_runs(spark: SparkSession, root: str, bucket_s: int = OVERLAP_BUC
     r = job_runs(spark, root).where(
         F.col("ended_at").isNotNull() & (F.col("ended_at") >= F.col("started_at"))
     ).select("run_id", "job_name", "env", "started_at", "ended_at")
-    s = F.unix_micros(F.col("started_at").cast("timestamp")) / (bucket_s * 1_000_000)
-    e = F.unix_micros(F.col("ended_at").cast("timestamp")) / (bucket_s * 1_000_000)
+    s = wall_micros(F.col("started_at")) / (bucket_s * 1_000_000)
+    e = wall_micros(F.col("ended_at")) / (bucket_s * 1_000_000)
     spans = r.withColumn("bucket", F.explode(F.sequence(F.floor(s), F.floor(e))))
     a = spans.alias("a")
     b = spans.alias("b")
     start = F.greatest(F.col("a.started_at"), F.col("b.started_at"))
     end = F.least(F.col("a.ended_at"), F.col("b.ended_at"))
-    start_bucket = F.floor(F.unix_micros(start.cast("timestamp")) / (bucket_s * 1_000_000))
+    start_bucket = F.floor(wall_micros(start) / (bucket_s * 1_000_000))
     pairs = a.join(
         b,
         (F.col("a.job_name") == F.col("b.job_name")) & (F.col("a.env") == F.col("b.env"))

@@ -11,7 +11,7 @@ from recordflow.sources.schemas import TABLES
 from recordflow.sources.tables import read_table
 
 
-def test_retry_appends_failures_in_log_schema(spark, data_root, tmp_path):
+def test_retry_appends_every_outcome_in_log_schema(spark, data_root, tmp_path):
     root = str(data_root / "sf0.01")
     log = str(tmp_path / "log")
     original = read_table(spark, root, "reject_log")
@@ -22,10 +22,15 @@ def test_retry_appends_failures_in_log_schema(spark, data_root, tmp_path):
     after = spark.read.parquet(log)
     assert after.schema == TABLES["reject_log"]
     new = after.where(F.col("run_id") == 10**9)
-    assert new.count() == sum(1 for r in outcomes if r.step is not None)
+    assert new.count() == len(outcomes)
+    assert new.where("retry_ok = 1").count() == sum(1 for r in outcomes if r.step is None) > 0
     assert new.where(F.col("reject_id") <= top).count() == 0
     assert new.select("reject_id").distinct().count() == new.count()
     assert after.count() == original.count() + new.count()
+    # Records that passed are no longer due, and a second run on the same log sees that.
+    passed = [r.record_id for r in outcomes if r.step is None]
+    assert rejects.due_records(after).where(F.col("record_id").isin(passed)).count() == 0
+    assert not set(passed) & {r.record_id for r in rejects.retry_due_records(spark, root, log, run_id=10**9 + 1).collect()}
 
 
 def test_merge_into_existing_state_is_idempotent(spark, data_root, tmp_path):
