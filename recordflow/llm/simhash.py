@@ -92,6 +92,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: of each near-duplicate group, the document with the smallest id stays."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Pipeline stage: of each near-duplicate group, the document with the smallest id stays.
+
+    Documents without an id stay too.
+    """
+    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
