@@ -102,25 +102,32 @@ def run_entity_upsert(
 ) -> DataFrame:
     """Merge a change feed into the state table at ``state_path`` (created when absent).
 
-    The state table is partitioned by a hash bucket of the account key. A run reads only the
+    The state table is partitioned by a hash bucket of the account key, and keeps the number of
+    buckets it was created with; ``buckets`` only counts for a new table. A run reads only the
     buckets its feed touches (the semi join on the partition column prunes the others), merges
     them with the feed, stages the result as a Parquet table in a fresh folder under the
     shared checkpoint folder, and replaces just those buckets. Updates, inserts and deletes
     are applied this way; merging the same feed again, or an older change, changes nothing.
     Returns the current-state view of the new table.
     """
-    new = normalized_changes(changes).withColumn("bucket", state_bucket(F.col("entity_key"), buckets))
     try:
         state = spark.read.parquet(state_path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
+        state = None
+    else:
+        known = state.select("buckets").first()
+        buckets = known["buckets"] if known else buckets
+    new = normalized_changes(changes).withColumn("bucket", state_bucket(F.col("entity_key"), buckets))
+    if state is None:
         merged = winners(new)
     else:
         touched = new.select("bucket").distinct()
-        merged = merge_state(state.join(touched, "bucket", "left_semi"), new)
+        merged = merge_state(state.drop("buckets").join(touched, "bucket", "left_semi"), new)
     staged = work_dir(spark, "entity-state")
-    merged.withColumn("bucket", state_bucket(F.col("entity_key"), buckets)).write.parquet(staged)
+    (merged.withColumns({"bucket": state_bucket(F.col("entity_key"), buckets), "buckets": F.lit(buckets)})
+     .write.parquet(staged))
     write_partitions(spark.read.parquet(staged), state_path, ["bucket"])
     return read_current(spark, state_path)
 

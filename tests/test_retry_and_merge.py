@@ -42,7 +42,7 @@ def test_merge_into_existing_state_is_idempotent(spark, data_root, tmp_path):
     entities.run_entity_upsert(spark, changes.where(t < F.lit(mid)), state)
     entities.run_entity_upsert(spark, changes, state)
     first = sorted(map(tuple, spark.read.parquet(state).collect()), key=repr)
-    again = entities.run_entity_upsert(spark, changes, state)
+    again = entities.run_entity_upsert(spark, changes, state, buckets=8)  # the table keeps its own number
     assert sorted(map(tuple, spark.read.parquet(state).collect()), key=repr) == first
     assert_same_rows(again, entities.ENTITY_UPSERT_SQL, root)
 
