@@ -19,7 +19,7 @@ from recordflow.sources.tables import read_table, work_dir
 SAMPLE = 20_000  # labelled texts to learn from, at most
 WORDS = 1_000  # indicative words, at most
 UNEVEN = 25.0  # chi-squared from which a word is indicative
-RIDGE = 1e-3
+RIDGE = 1e-4
 
 WORD = re.compile(r"\w+")
 
