@@ -19,7 +19,7 @@ from recordflow.functions.values import currency_code, kind_name
 from recordflow.operators.compose import chain
 from recordflow.operators.filters import drop_falsy, filter_rows
 from recordflow.operators.nested import check_schema
-from recordflow.operators.results import ERROR, fold_result, recover, result_status, try_map, validate
+from recordflow.operators.results import ERROR, barrier, fold_result, recover, result_status, try_map, validate
 from recordflow.plans.ingest import (
     CHECKED_RECORDS_SQL,
     DISTINCT_RECORDS_SQL,
@@ -220,98 +220,51 @@ FIELD_TYPE_KINDS = {
 }
 # Declared types that accept a JSON number or text holding a number.
 NUMERIC_FIELD_TYPES = ("decimal(18,4)",)
-# Largest expected-field table built into one projection; larger tables are joined.
-MAX_SCHEMA_FIELDS = 10000
 
 
-def schema_conformance(spark: SparkSession, root: str, max_fields: int = MAX_SCHEMA_FIELDS) -> DataFrame:
+def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct record whose payload parses and whose (type, schema version) has an expected
     field list: required fields that are missing or null, present fields of the wrong JSON
-    kind, and whether both lists are empty.
+    kind, and whether both lists are empty. An unparsed payload has no version.
 
-    The expected fields are a configuration table. Up to ``max_fields`` rows, it is read once
-    to build one projection over the records, so checking adds no join or shuffle. A larger
-    table is joined to the records instead, one row per record and expected field, and the
-    results are grouped per record.
+    Expected fields are gathered into one row per type and version and joined to the records, so
+    every record stays a single row.
     """
-    schemas = read_table(spark, root, "type_schemas").select(
-        "record_type", "version", "field_path", "field_type", "required")
-    fields = schemas.limit(max_fields + 1).collect()
-    d = distinct_records(spark, root).select("record_id", "record_type", "payload")
-    doc = parse_json_object(F.col("payload"))
-    d = d.select("record_id", kind_name(F.col("record_type")).alias("t"), doc.alias("_doc"))
-    d = d.where(F.col("_doc").isNotNull()).withColumn(
-        "version", F.when(F.schema_of_variant(F.variant_get("_doc", "$.schema", "variant")) == "BIGINT",
-                          F.try_variant_get("_doc", "$.schema", "int")))
-    if len(fields) > max_fields:
-        return _conformance_by_join(d, schemas)
-    # One column per field path with its JSON kind, and whether it is text holding a number
-    # where a numeric field type asks for that; the checks below only compare these columns.
-    paths = sorted({f["field_path"] for f in fields})
-    numeric_paths = {f["field_path"] for f in fields if f["field_type"] in NUMERIC_FIELD_TYPES}
-    cols = {}
-    for i, path in enumerate(paths):
-        x = F.variant_get(F.col("_doc"), "$." + path, "variant")
-        cols[f"_k{i}"] = json_kind(x)
-        if path in numeric_paths:
-            cols[f"_n{i}"] = F.coalesce(F.try_variant_get(x, "$", "string").rlike(NUMERIC_TEXT.pattern),
-                                        F.lit(False))
-    d = d.select("record_id", "t", "version", *[c.alias(n) for n, c in cols.items()])
-    slot = {path: i for i, path in enumerate(paths)}
-
-    def kind(path: str) -> F.Column:
-        return F.col(f"_k{slot[path]}")
-
-    def fits(path: str, field_type: str) -> F.Column:
-        if field_type in NUMERIC_FIELD_TYPES:
-            return kind(path).isin("integer", "number") | ((kind(path) == "string") & F.col(f"_n{slot[path]}"))
-        return kind(path).isin(*FIELD_TYPE_KINDS.get(field_type, (field_type,)))
-
-    combos = sorted({(f["record_type"], f["version"]) for f in fields})
-    missing = F.lit(None).cast("array<string>")
-    mismatched = F.lit(None).cast("array<string>")
-    known = F.lit(False)
-    for rtype, version in combos:
-        own = sorted((f for f in fields if (f["record_type"], f["version"]) == (rtype, version)),
-                     key=lambda f: f["field_path"])
-        hit = (F.col("t") == rtype) & (F.col("version") == version)
-        present = {f["field_path"]: kind(f["field_path"]).isNotNull() & (kind(f["field_path"]) != "null")
-                   for f in own}
-        miss = [F.when(~present[f["field_path"]], F.lit(f["field_path"])) for f in own if f["required"]]
-        bad = [F.when(present[f["field_path"]] & ~fits(f["field_path"], f["field_type"]), F.lit(f["field_path"]))
-               for f in own]
-        missing = F.when(hit, F.array_compact(F.array(*miss)) if miss else F.array().cast("array<string>")
-                         ).otherwise(missing)
-        mismatched = F.when(hit, F.array_compact(F.array(*bad)) if bad else F.array().cast("array<string>")
-                            ).otherwise(mismatched)
-        known = known | hit
-    out = d.where(known).select(
-        "record_id", F.col("t").alias("record_type"), "version",
-        F.array_sort(missing).alias("missing"), F.array_sort(mismatched).alias("mismatched"))
-    return out.withColumn("ok", (F.size("missing") == 0) & (F.size("mismatched") == 0))
-
-
-def _conformance_by_join(d: DataFrame, schemas: DataFrame) -> DataFrame:
-    """schema_conformance for an expected-field table of any size: records joined to their
-    expected fields, each field's JSON kind read at its path, lists gathered per record."""
-    s = schemas.select(F.col("record_type").alias("t"), "version", "field_path", "field_type", "required")
-    j = d.join(s, ["t", "version"])
-    x = F.variant_get(F.col("_doc"), F.concat(F.lit("$."), F.col("field_path")), "variant")
-    j = j.select("record_id", "t", "version", "field_path", "field_type", "required",
-                 json_kind(x).alias("kind"), F.try_variant_get(x, "$", "string").alias("text"))
-    kind = F.col("kind")
-    accepted = F.create_map(*[v for t, kinds in FIELD_TYPE_KINDS.items() for v in (F.lit(t), F.array(*map(F.lit, kinds)))])
-    text_number = (kind == "string") & F.coalesce(F.col("text").rlike(NUMERIC_TEXT.pattern), F.lit(False))
-    fits = F.when(F.col("field_type").isin(*NUMERIC_FIELD_TYPES), kind.isin("integer", "number") | text_number) \
-        .otherwise(F.array_contains(F.coalesce(F.element_at(accepted, F.col("field_type")),
-                                               F.array(F.col("field_type"))), kind))
-    present = kind.isNotNull() & (kind != "null")
-    out = j.groupBy("record_id", "t", "version").agg(
-        F.array_sort(F.collect_list(F.when(F.col("required") & ~present, F.col("field_path")))).alias("missing"),
-        F.array_sort(F.collect_list(F.when(present & ~fits, F.col("field_path")))).alias("mismatched"),
+    fields = read_table(spark, root, "type_schemas").groupBy(F.col("record_type").alias("t"), "version").agg(
+        F.sort_array(F.collect_list(F.struct("field_path", "field_type", "required"))).alias("fields"))
+    doc = F.col("_doc")
+    parsed = barrier(load_source_records(spark, root).withColumn("_doc", parse_json_object(F.col("payload"))), "_doc")
+    version = F.when(F.schema_of_variant(F.variant_get(doc, "$.schema", "variant")) == "BIGINT",
+                     F.try_variant_get(doc, "$.schema", "int"))
+    records = parsed.select("record_id", "batch_id", "ingested_at", kind_name(F.col("record_type")).alias("t"),
+                            version.alias("version"), "_doc").join(fields, ["t", "version"], "left")
+
+    def found(f: F.Column) -> F.Column:
+        x = F.variant_get(doc, F.concat(F.lit("$."), f["field_path"]), "variant")
+        return F.struct(f["field_path"].alias("path"), f["field_type"].alias("type"), f["required"].alias("required"),
+                        json_kind(x).alias("kind"), F.try_variant_get(x, "$", "string").alias("text"))
+
+    def present(f: F.Column) -> F.Column:
+        return F.coalesce(f["kind"] != "null", F.lit(False))
+
+    def fits(f: F.Column) -> F.Column:
+        number = f["kind"].isin("integer", "number") | (
+            (f["kind"] == "string") & F.coalesce(f["text"].rlike(NUMERIC_TEXT.pattern), F.lit(False)))
+        out = F.when(f["type"].isin(*NUMERIC_FIELD_TYPES), number)
+        for name, kinds in FIELD_TYPE_KINDS.items():
+            out = out.when(f["type"] == name, f["kind"].isin(*kinds))
+        return out.otherwise(f["kind"] == f["type"])
+
+    checked = barrier(records.withColumn("found", F.transform("fields", found)).drop("fields"), "found")
+    lists = checked.select(
+        "record_id", "batch_id", "ingested_at", F.col("t").alias("record_type"), "version",
+        F.transform(F.filter("found", lambda f: f["required"] & ~present(f)), lambda f: f["path"]).alias("missing"),
+        F.transform(F.filter("found", lambda f: present(f) & ~fits(f)), lambda f: f["path"]).alias("mismatched"),
     )
-    return out.select("record_id", F.col("t").alias("record_type"), "version", "missing", "mismatched",
-                      ((F.size("missing") == 0) & (F.size("mismatched") == 0)).alias("ok"))
+    # Deduplicated last, so that payloads aren't shuffled. Unknown types and versions have no lists.
+    return earliest_deliveries(lists).where(F.col("missing").isNotNull()).select(
+        "record_id", "record_type", "version", "missing", "mismatched",
+        ((F.size("missing") == 0) & (F.size("mismatched") == 0)).alias("ok"))
 
 
 SCHEMA_CONFORMANCE_SQL = DISTINCT_RECORDS_SQL + f""", p AS (

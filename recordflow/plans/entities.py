@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.values import account_key
 from recordflow.operators.groups import last_row_per_group, next_in_order
-from recordflow.sources.tables import read_table, work_dir, write_partitions
+from recordflow.sources.tables import read_table, staged, write_partitions
 
 STATE_COLUMNS = ("entity_key", "seq", "changed_at", "change_id", "display_name", "tier", "credit_limit", "email")
 ORDER = ("seq", "changed_at", "change_id")
@@ -113,7 +113,7 @@ def run_entity_upsert(
     try:
         state = spark.read.parquet(state_path)
     except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no table, or no rows yet
             raise
         state = None
     else:
@@ -125,10 +125,9 @@ def run_entity_upsert(
     else:
         touched = new.select("bucket").distinct()
         merged = merge_state(state.drop("buckets").join(touched, "bucket", "left_semi"), new)
-    staged = work_dir(spark, "entity-state")
-    (merged.withColumns({"bucket": state_bucket(F.col("entity_key"), buckets), "buckets": F.lit(buckets)})
-     .write.parquet(staged))
-    write_partitions(spark.read.parquet(staged), state_path, ["bucket"])
+    merged = merged.withColumns({"bucket": state_bucket(F.col("entity_key"), buckets), "buckets": F.lit(buckets)})
+    with staged(merged, "entity-state") as rows:
+        write_partitions(rows, state_path, ["bucket"])
     return read_current(spark, state_path)
 
 

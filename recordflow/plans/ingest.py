@@ -9,9 +9,8 @@ copies are identical). Checks run in order and the first failure rejects the rec
 - check_amount (422): amount missing for payments, invoices and refunds, or too large;
 - check_currency (422): an amount without a known currency.
 
-The clean table is partitioned by ingest_date and batch_id and the reject table by batch_id.
-Both are written with dynamic partition overwrite, so running the job again for some batches,
-or after a stop part way, replaces just those partitions and leaves each record once.
+The clean table and the reject table are partitioned by ingest_date. Running the job again for some
+batches, or after a stop part way, replaces the rows of those batches and leaves each record once.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from recordflow.functions.values import account_key, currency_code, kind_name
 from recordflow.operators.groups import first_rows
 from recordflow.operators.results import ERROR, step, try_steps
 from recordflow.sources.jsonl import json_rows, write_json
-from recordflow.sources.tables import read_table, work_dir, write_partitions
+from recordflow.sources.tables import read_table, replace_rows, staged, work_dir
 
 # Record kinds the job accepts.
 RECORD_TYPES = ("payment", "invoice", "refund", "adjustment", "account")
@@ -37,8 +36,11 @@ AMOUNT_LIMIT = 1000000
 
 CHECK_STEPS = ("parse_payload", "check_type", "check_amount", "check_currency")
 
+CLEAN_SCHEMA = """record_id bigint, batch_id bigint, entity_key string, record_type string, event_ts timestamp_ntz,
+  ingested_at timestamp_ntz, amount decimal(18,4), currency string, k bigint, ingest_date date"""
 CLEAN_COLUMNS = ("record_id", "batch_id", "entity_key", "record_type", "event_ts", "ingested_at",
                  "amount", "currency", "k", "ingest_date")
+REJECT_SCHEMA = "record_id bigint, batch_id bigint, step string, code int, message string"
 REJECT_COLUMNS = ("record_id", "batch_id", "step", "code", "message")
 EXPORT_COLUMNS = ("record_id", "entity_key", "record_type", "event_ts", "amount", "currency", "k")
 
@@ -93,8 +95,12 @@ def record_checks() -> list:
 
 
 def checked_records(records: DataFrame) -> DataFrame:
-    """Distinct records with the ingest checks applied: ``_error`` NULL for good rows."""
-    return try_steps(with_parsed_payload(earliest_deliveries(records)), record_checks())
+    """Distinct records with the ingest checks applied: ``_error`` NULL for good rows.
+
+    Payloads are checked before deliveries are deduplicated, so that their texts aren't shuffled.
+    """
+    checked = try_steps(with_parsed_payload(records), record_checks())
+    return earliest_deliveries(checked.drop("payload", "_doc"))
 
 
 def clean_projection(checked: DataFrame) -> DataFrame:
@@ -119,10 +125,9 @@ def reject_projection(checked: DataFrame) -> DataFrame:
     )
 
 
-def _outcomes(records: DataFrame, batches: DataFrame | None) -> DataFrame:
-    checked = checked_records(records)
-    if batches is not None:
-        checked = checked.join(batches.select("batch_id"), "batch_id", "left_semi")
+def outcomes(checked: DataFrame) -> DataFrame:
+    """Checked rows in one shape for both tables: the clean columns, and the failing step with its
+    code and message, or nulls."""
     e = F.col(ERROR)
     return checked.select(
         "record_id", "batch_id",
@@ -136,6 +141,16 @@ def _outcomes(records: DataFrame, batches: DataFrame | None) -> DataFrame:
     )
 
 
+def write_outcomes(rows: DataFrame, key: str, values: DataFrame, clean_path: str, reject_path: str | None) -> None:
+    """Replace the rows whose ``key`` occurs in ``values`` by ``rows``, in the clean table and, unless
+    its path is None, in the reject table."""
+    good = rows.where(F.col("step").isNull()).select(*CLEAN_COLUMNS)
+    replace_rows(good, clean_path, key, values, "ingest_date")
+    if reject_path is not None:
+        bad = rows.where(F.col("step").isNotNull()).select(*REJECT_COLUMNS, "ingest_date")
+        replace_rows(bad, reject_path, key, values, "ingest_date")
+
+
 def run_ingest(
     spark: SparkSession,
     records: DataFrame,
@@ -144,50 +159,32 @@ def run_ingest(
     batches: DataFrame | None = None,
     write_rejects: bool = True,
 ) -> None:
-    """Run the ingest job for all batches, or only for the batch_id values in ``batches``.
-
-    Deduplication always looks at every delivery, so a record redelivered in a rerun batch
-    is kept from its earliest batch. The checked rows are written once as a Parquet table in a
-    fresh folder under the shared checkpoint folder, which cuts the lineage; each output then
-    reads only its own columns, with the filter on the failing step pushed into the scan.
-    Only the partitions of the batches in the run are replaced. Those to which the run writes
-    nothing any more, such as the rejects of a repaired batch, are emptied.
+    """Run the ingest job for all batches in ``records``, or only for the batch_id values in ``batches``.
+
+    A record belongs to the batch of its earliest delivery, so a run for some batches looks at all
+    deliveries of the records in them, and at no others. The checked rows are written once under
+    the shared checkpoint folder; each table then reads only its own columns.
     """
-    staged = work_dir(spark, "ingest-outcomes")
-    _outcomes(records, batches).write.parquet(staged)
-    outcomes = spark.read.parquet(staged)
-    good = outcomes.where(F.col("step").isNull()).select(*CLEAN_COLUMNS)
-    bad = outcomes.where(F.col("step").isNotNull()).select(*REJECT_COLUMNS)
-    write_partitions(good, clean_path, ["ingest_date", "batch_id"])
     if batches is not None:
-        _empty_stale(good, batches, clean_path, ["ingest_date", "batch_id"])
-    if write_rejects:
-        write_partitions(bad, reject_path, ["batch_id"])
-        if batches is not None:
-            _empty_stale(bad, batches, reject_path, ["batch_id"])
-
-
-def _empty_stale(new: DataFrame, batches: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Empty the table's partitions of ``batches`` that have no rows in ``new``."""
-    spark = new.sparkSession
-    stale = (spark.read.parquet(path).select(*partition_by).distinct()
-             .join(batches.select("batch_id"), "batch_id", "left_semi")
-             .join(new.select(*partition_by).distinct(), partition_by, "left_anti")
-             .select(*partition_by))
-    empty = new.drop(*partition_by).limit(0)
-    for row in stale.collect():  # at most the partitions of the batches in this run
-        folder = "/".join(f"{c}={row[c]}" for c in partition_by)
-        empty.write.mode("overwrite").parquet(f"{path}/{folder}")
+        again = (records.join(batches.select("batch_id"), "batch_id", "left_semi")
+                 .select(F.col("record_id").alias("_again")).distinct())
+        records = records.join(again, F.col("record_id").eqNullSafe(F.col("_again")), "left_semi")
+    checked = outcomes(checked_records(records))
+    if batches is not None:
+        checked = checked.join(batches.select("batch_id"), "batch_id", "left_semi")
+    with staged(checked, "ingest-outcomes") as rows:
+        write_outcomes(rows, "batch_id", records if batches is None else batches, clean_path,
+                       reject_path if write_rejects else None)
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     """The clean table, columns in their declared order."""
-    return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
 
 
 def read_rejects(spark: SparkSession, reject_path: str) -> DataFrame:
     """The reject table, columns in their declared order."""
-    return spark.read.parquet(reject_path).select(*REJECT_COLUMNS)
+    return spark.read.schema(REJECT_SCHEMA).parquet(reject_path)
 
 
 def record_ingest_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,9 +8,12 @@ restarted after a stop, without duplicating or losing rows.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordflow.sources.schemas import TABLES
 
@@ -88,6 +91,50 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
        .parquet(path))
 
 
+def replace_rows(new: DataFrame, path: str, key: str, values: DataFrame, partition_by: str) -> None:
+    """Put ``new`` in place of those rows of the table at ``path`` whose ``key`` occurs in ``values``.
+
+    The table is created when absent. Only partitions that lose or gain rows are written again, and
+    those that lose all their rows are emptied. Repeating the call changes nothing, so a run that
+    stopped part way can be started anew.
+    """
+    spark = new.sparkSession
+    try:
+        old = spark.read.schema(new.schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        write_partitions(new, path, [partition_by])
+        return
+    part, hit = F.col(partition_by), F.col(key).eqNullSafe(F.col("_value"))
+    values = values.select(F.col(key).alias("_value")).distinct()
+    lost = old.join(values, hit, "left_semi").select(partition_by)
+    # One value per partition of the table, so that the scan below lists only their files.
+    touched = {r[0] for r in lost.union(new.select(partition_by)).distinct().collect()}
+    inside = part.isin([v for v in touched if v is not None])
+    if None in touched:
+        inside = F.coalesce(inside, F.lit(True))
+    with staged(old.where(inside).join(values, hit, "left_anti").unionByName(new), "partitions") as rows:
+        write_partitions(rows, path, [partition_by])
+        for value in touched - {r[0] for r in rows.select(partition_by).distinct().collect()}:
+            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            rows.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_by}={folder}")
+
+
+@contextmanager
+def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` written once to a fresh work folder and read back, which cuts its lineage. The folder
+    is removed at the end of the ``with`` block."""
+    spark = df.sparkSession
+    folder = work_dir(spark, name)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for intermediate tables, under the cluster's shared checkpoint folder.
 

@@ -89,16 +89,6 @@ def test_job_matches_sql(spark, data_root, folder, job, sql):
                              f"only in SQL: {[r for r in want if r not in gs][:3]}")
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_schema_conformance_by_join_matches_sql(spark, data_root, folder):
-    # With no room for a projection, the expected fields are joined to the records.
-    root = str(data_root / folder)
-    df = checks.schema_conformance(spark, root, max_fields=0)
-    names, expected = duck(checks.SCHEMA_CONFORMANCE_SQL, root)
-    assert df.columns == names
-    assert sorted(rows_of(df), key=repr) == sorted((tuple(norm(x) for x in r) for r in expected), key=repr)
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_log_parse_writes_structured_and_quarantine_tables(spark, data_root, folder, tmp_path):
     root = str(data_root / folder)
