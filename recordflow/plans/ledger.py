@@ -1,15 +1,17 @@
-"""Jobs on amounts and order lines: running balances per account, and the table of order lines."""
+"""Jobs on amounts and order lines: running balances per account, the table of order lines, and the
+ledger after corrections."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.values import account_key, currency_code
 from recordflow.operators.groups import running_offset
 from recordflow.operators.results import ERROR, split_results, step, try_steps
 from recordflow.plans.ingest import CLEAN_RECORDS_SQL, checked_records, clean_projection, earliest_deliveries
 from recordflow.plans.ingest import load_source_records
-from recordflow.sources.tables import ensure_checkpoint_dir, table_read, table_write
+from recordflow.sources.tables import ensure_checkpoint_dir, staged, table_read, table_write, work_dir
 
 
 def account_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -79,3 +81,27 @@ SELECT record_id, CAST(line_no AS INTEGER) AS line_no, lines[line_no].sku AS sku
   lines[line_no].unit_price AS unit_price,
   CAST(CAST(lines[line_no].qty AS DECIMAL(19,0)) * lines[line_no].unit_price AS DECIMAL(38,4)) AS line_total, ingest_date
 FROM l WHERE lines[line_no].sku IS NOT NULL AND lines[line_no].qty >= 1 AND lines[line_no].unit_price IS NOT NULL"""
+
+
+def write_corrected_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean records that no other clean record corrects, and return them as read back."""
+    good = checked_records(load_source_records(spark, root)).where(F.col(ERROR).isNull())
+    rows = good.select(
+        "record_id", account_key(F.col("entity_key")).alias("entity_key"), F.col("t").alias("record_type"), "event_ts",
+        "amount", currency_code(F.col("currency")).alias("currency"), F.col("supersedes_id").alias("corrects_id"))
+    ledger = work_dir(spark, "ledger")
+    with staged(rows, "clean-records") as clean:
+        replaced = (clean.where(F.col("corrects_id").isNotNull() & ~F.col("corrects_id").eqNullSafe(F.col("record_id")))
+                    .select(F.col("corrects_id").alias("record_id")).distinct())
+        clean.join(replaced, "record_id", "left_anti").write.parquet(ledger)
+    return spark.read.parquet(ledger)
+
+
+CORRECTED_LEDGER_SQL = f"""
+WITH r AS (
+  SELECT c.*, s.supersedes_id AS corrects_id FROM ({CLEAN_RECORDS_SQL}) c
+  JOIN (SELECT record_id, supersedes_id FROM source_records
+        QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY ingested_at, batch_id) = 1) s USING (record_id)
+)
+SELECT record_id, entity_key, record_type, event_ts, amount, currency, corrects_id FROM r
+WHERE NOT EXISTS (SELECT 1 FROM r x WHERE x.corrects_id = r.record_id AND x.record_id <> r.record_id)"""

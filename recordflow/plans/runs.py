@@ -111,6 +111,41 @@ FROM r a JOIN r b ON a.job_name = b.job_name AND a.env = b.env AND a.run_id < b.
   AND a.started_at < b.ended_at AND b.started_at < a.ended_at"""
 
 
+def duration_outliers(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Runs that took longer than 95% of the runs of the same job and environment that ended in the
+    ``days`` before their start.
+
+    Runs meet in time buckets as wide as that period, each finished run in its own and the next, so a job
+    with many runs is spread over its buckets.
+    """
+    width = days * 86_400_000_000
+    runs = job_runs(spark, root).where("ended_at >= started_at").select(
+        "run_id", "job_name", "env", "started_at", "ended_at",
+        _seconds(F.col("started_at"), F.col("ended_at")).alias("duration_s"))
+    own = F.floor(wall_micros(F.col("ended_at")) / width)
+    ended = runs.select("job_name", "env", F.explode(F.array(own, own + 1)).alias("bucket"),
+                        F.col("ended_at").alias("before"), F.col("duration_s").alias("earlier"))
+    gap = F.timestamp_diff("MICROSECOND", F.col("before"), F.col("started_at"))
+    pairs = (runs.withColumn("bucket", F.floor(wall_micros(F.col("started_at")) / width))
+             .join(ended, ["job_name", "env", "bucket"]).where((gap > 0) & (gap <= width)))
+    found = pairs.groupBy("run_id", "job_name", "env", "started_at", "duration_s").agg(
+        F.sort_array(F.collect_list("earlier")).alias("d"), F.count("*").alias("earlier_runs"))
+    rank = F.expr("CAST((95 * earlier_runs + 99) DIV 100 AS INT)")  # 95% of them, rounded up
+    return found.withColumn("p95_s", F.element_at("d", rank)).where("duration_s > p95_s").select(
+        "run_id", "job_name", "env", "started_at", "duration_s", "p95_s", "earlier_runs")
+
+
+DURATION_OUTLIERS_SQL = """WITH r AS (
+  SELECT *, date_diff('microsecond', started_at, ended_at) / 1e6 AS duration_s FROM job_runs WHERE ended_at >= started_at
+), p AS (
+  SELECT a.run_id, a.job_name, a.env, a.started_at, a.duration_s, list_sort(list(b.duration_s)) AS d, count(*) AS earlier_runs
+  FROM r a JOIN r b ON a.job_name = b.job_name AND a.env = b.env AND b.ended_at < a.started_at
+    AND b.ended_at >= a.started_at - INTERVAL 30 DAY GROUP BY ALL
+)
+SELECT run_id, job_name, env, started_at, duration_s, d[(95 * earlier_runs + 99) // 100] AS p95_s, earlier_runs
+FROM p WHERE duration_s > d[(95 * earlier_runs + 99) // 100]"""
+
+
 def landing_batches(spark: SparkSession, root: str) -> DataFrame:
     """Batches whose file URI, as stored, starts with an abfss:// landing location, with its
     container and host."""

@@ -103,6 +103,14 @@ JOB_SETTINGS = T.StructType([
     T.StructField("updated_at", _TS),
 ])
 
+SETTING_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("env", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("value_json", T.StringType()),
+    T.StructField("valid_from", _TS),
+])
+
 TYPE_SCHEMAS = T.StructType([
     T.StructField("field_id", T.LongType()),
     T.StructField("record_type", T.StringType()),
@@ -120,5 +128,6 @@ TABLES = {
     "log_lines": LOG_LINES,
     "entity_changes": ENTITY_CHANGES,
     "job_settings": JOB_SETTINGS,
+    "setting_changes": SETTING_CHANGES,
     "type_schemas": TYPE_SCHEMAS,
 }
