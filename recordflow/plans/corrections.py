@@ -37,6 +37,8 @@ def resolve_roots(links: DataFrame) -> DataFrame:
         s = nxt.drop("moved")
         if moved == 0:
             break
+    else:
+        raise ValueError("corrections form a circle")
     return s.select("record_id", F.col("anc").alias("root_id"), F.col("depth").cast("int").alias("depth"))
 
 
