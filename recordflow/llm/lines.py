@@ -41,11 +41,11 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def drop_shared_lines(docs: DataFrame, text: str = "text", site: str = "source", doc_id: str = "doc_id",
-                      min_sites: int = 10, min_chars: int = 20) -> DataFrame:
+                      min_sites: int = 10) -> DataFrame:
     """Remove lines that stand on many sites; adds ``n_lines`` and ``n_removed``.
 
-    Lines are compared without surrounding blanks. Lines under ``min_chars`` characters stay, since
-    short ones repeat by chance. Each removed line stays in the document with the smallest id
+    Lines are compared without surrounding blanks, whatever their length. Lines of white space only
+    stay, since they part paragraphs. Each removed line stays in the document with the smallest id
     that has it, so no text leaves the corpus altogether; where all its ids are null it stays
     everywhere.
 
@@ -57,7 +57,7 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", site: str = "source",
     lines = (rows.select("__row", F.col(doc_id).alias("id"), F.col(site).cast("string").alias("site"),
                          F.posexplode(split).alias("pos", "raw"))
              .withColumn("raw", F.trim("raw"))
-             .where(F.length("raw") >= min_chars)
+             .where(F.col("raw").rlike(r"(?U)\S"))
              .select("__row", "id", "site", "pos", F.xxhash64("raw").alias("line")))
     marks = (lines.join(shared_lines(lines.select("line", "site", "id"), min_sites), "line")
              .where("id IS NULL AND keeper IS NOT NULL OR id != keeper")

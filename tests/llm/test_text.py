@@ -62,6 +62,13 @@ def test_shared_lines_go_but_for_one(spark):
     assert lines.drop_shared_lines(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_short_shared_lines_go_and_blank_ones_stay(spark):
+    texts = [f"own {i}\n\n \t\r\nShare\nmore {i}" for i in range(4)]
+    rows = {r.doc_id: r for r in lines.drop_shared_lines(documents(spark, texts), min_sites=3).collect()}
+    assert rows[0].text == texts[0]
+    assert [rows[i].text for i in (1, 2, 3)] == [f"own {i}\n\n \t\r\nmore {i}" for i in (1, 2, 3)]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_tree_encoding_is_exact(name):
     spec = bpe.read_spec(name)
