@@ -21,6 +21,8 @@ from recordflow.sources.tables import read_table, work_dir
 BITS = 64
 SEGMENTS = 4
 SEED = 42
+WORDS = 3  # words in a shingle
+DISTANCE = 2  # bits in which near-duplicates may differ
 CHUNK = 1 << 18  # hashes whose bits are counted at a time
 
 
@@ -65,8 +67,15 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
             .select(F.col("p").alias("a"), "b").distinct())
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3,
-                    distance: int = 2) -> DataFrame:
+def with_components(prints: DataFrame, distance: int) -> DataFrame:
+    """Add ``component``, the smallest fingerprint reachable over links, to distinct fingerprints ``p``."""
+    parts = connected_components(near_links(prints, distance))
+    return (prints.join(parts, prints.p == parts.node, "left")
+            .select(*prints.columns, F.coalesce("component", "p").alias("component")))
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = WORDS,
+                    distance: int = DISTANCE) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row.
 
     Documents link if their fingerprints differ in at most ``distance`` bits; the component is the
@@ -77,10 +86,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     staged = work_dir(docs.sparkSession, "fingerprints")
     with_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), text), text, words, "p").drop(text).write.parquet(staged)
     rows = docs.sparkSession.read.parquet(staged)
-    prints = rows.groupBy("p").agg(F.min("doc_id").alias("first"))
-    parts = connected_components(near_links(prints, distance))
-    named = prints.join(parts, prints.p == parts.node, "left").select(
-        "p", "first", F.coalesce("component", "p").alias("component"))
+    named = with_components(rows.groupBy("p").agg(F.min("doc_id").alias("first")), distance)
     least = named.groupBy("component").agg(F.min("first").alias("component_id"))
     return (rows.join(named.join(least, "component").select("p", "component_id"), "p", "left")
             .select("doc_id", F.lower(F.lpad(F.hex("p"), 16, "0")).alias("fingerprint"), "component_id"))
@@ -92,9 +98,17 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: of each near-duplicate group, the document with the smallest id stays.
+    """Pipeline stage: of each near-duplicate group, one row stays, that with the smallest id.
 
-    Documents without an id stay too.
+    Rows without an id stay only where no row of their group has one. Of rows that share the smallest
+    id, or have none, any one stays.
     """
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    staged = work_dir(spark, "fingerprinted")
+    # Written with the documents, since a row's key may differ when they are read again.
+    (with_fingerprints(docs, "text", WORDS, "__print").withColumn("__row", F.monotonically_increasing_id())
+     .write.parquet(staged))
+    rows = spark.read.parquet(staged)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first")
+    prints = rows.groupBy(F.col("__print").alias("p")).agg(first)
+    kept = with_components(prints, DISTANCE).groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(kept.select("first.__row"), "__row", "left_semi").select(docs.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from recordflow.llm import repeats, simhash
 from recordflow.sources.tables import read_table
 
 
@@ -17,3 +18,14 @@ def test_stages_keep_the_columns_and_only_drop_documents(spark, data_root):
         docs = after
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_one_copy_of_repeated_rows_keeps_its_text(spark):
+    # Invented texts of 60 words.
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcde")
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, c), (2, c), (3, d), (None, e), (4, a), (4, d)]
+    docs = spark.createDataFrame([(i, x, len(x)) for i, x in rows], "doc_id long, text string, n_chars long")
+    once = simhash.keep_one_of_each(spark, docs, "").cache()
+    left = repeats.remove_repeats(spark, once, "").collect()
+    assert sorted((r.text, r.doc_id) for r in left) == [(a, 1), (b, None), (c, 2), (d, 3), (e, None)]
+    assert simhash.keep_one_of_each(spark, docs.limit(0), "").count() == 0
