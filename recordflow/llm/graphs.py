@@ -91,9 +91,17 @@ def build(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, seed: int
     """Edges of each point, and the point where searches enter.
 
     Points join in batches that double in size. Each searches the graph so far for its neighbours,
-    and the nodes it chose link back to it.
+    and the nodes it chose link back to it. Of points that coincide only the first joins; the others
+    hang on it in a tree, since pruning would leave some of them without an edge to them.
     """
     points = np.ascontiguousarray(points, np.float32)
+    _, first, same = np.unique(points + np.float32(0), axis=0, return_index=True, return_inverse=True)
+    if len(first) < len(points):
+        first = np.sort(first).astype(np.int32)
+        inner, entry = build(points[first], degree, beam, seed)
+        edges = np.full((len(points), degree), NONE, np.int32)
+        edges[first] = np.where(inner != NONE, first[inner], NONE)
+        return np.concatenate([edges, trees(same.ravel())], axis=1), int(first[entry])
     n, entry = len(points), medoid(points)
     edges = np.full((n, degree), NONE, np.int32)
     order = np.random.default_rng(seed).permutation(n).astype(np.int32)
@@ -110,6 +118,22 @@ def build(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, seed: int
     return edges, entry
 
 
+def trees(groups: np.ndarray) -> np.ndarray:
+    """Edges of each node to its parent and two children in a binary tree of its group.
+
+    The first node of a group is the root.
+    """
+    order = np.argsort(groups, kind="stable").astype(np.int32)
+    _, start, count = np.unique(groups[order], return_index=True, return_counts=True)
+    start, count = np.repeat(start, count), np.repeat(count, count)
+    place = np.arange(len(order)) - start
+    out = np.full((len(order), 3), NONE, np.int32)
+    for k, other in enumerate(((place + 1) // 2 - 1, 2 * place + 1, 2 * place + 2)):
+        there = (other >= 0) & (other < count)
+        out[order[there], k] = order[(start + other)[there]]
+    return out
+
+
 def link_back(points: np.ndarray, edges: np.ndarray, batch: np.ndarray) -> None:
     """Add edges to the batch from the nodes it has edges to, and prune those with too many."""
     degree = edges.shape[1]

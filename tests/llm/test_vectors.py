@@ -58,3 +58,11 @@ def test_near_duplicate_vectors(spark):
     assert np.mean([rows[i].component_id == group[i] for i in range(len(good))]) >= 0.95
     assert all(rows[i].n_links == 0 and rows[i].kept for i in range(len(good), len(good) + len(odd)))
     assert near_vectors.near_vectors(table(spark, good, odd).limit(0)).count() == 0
+
+
+def test_vectors_of_one_direction_all_link(spark):
+    v = np.random.default_rng(2).normal(size=16)
+    for factors in ([1, 2, 4], range(1, 201)):
+        rows = spark.createDataFrame([(i, (f * v).tolist()) for i, f in enumerate(factors)], "vec_id long, embedding array<double>")
+        found = near_vectors.near_vectors(rows).collect()
+        assert {(r.n_links, r.component_id) for r in found} == {(len(factors) - 1, 0)}
