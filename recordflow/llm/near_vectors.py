@@ -160,25 +160,27 @@ def near_vectors(rows: DataFrame, threshold: float = 0.9, vec_id: str = "vec_id"
 
     Two vectors link if their cosine is at least ``threshold``. The component is the smallest id
     reachable over links, and its row is kept. Vectors that are null, empty, zero or hold null or
-    non-finite components link with nothing, and so do rows with a null id. Vectors of the most
-    common length are compared; others link with nothing. Repeated rows link like other copies;
-    different vectors with one id share its links.
-    Raises an error if the audit finds a recall under ``RECALL``.
+    non-finite components link with nothing, and so do rows with a null id. Vectors are
+    compared with those of their own number of components only, one number after the other. Repeated
+    rows link like other copies; different vectors with one id share its links.
+    Raises an error if the audit of any number of components finds a recall under ``RECALL``.
     """
     spark = rows.sparkSession
     rows = rows.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
     usable = rows.where(F.col("vec_id").isNotNull() & comparable("vector"))
-    length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("vector") == (length["n"] if length else 0))
     staged = work_dir(spark, "distinct")
     usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).write.parquet(staged)
     nodes = spark.read.parquet(staged)
-    staged = work_dir(spark, "links")
-    distinct_links(nodes, threshold, shard).write.parquet(staged)
-    links = spark.read.parquet(staged)
-    recall = audit(nodes, links, threshold)
-    if recall < RECALL:
-        raise RuntimeError(f"only {recall:.3f} of the sampled links were found")
+    folders = []
+    # One row for each number of components.
+    for (size,) in nodes.select(F.size("vector")).distinct().collect() or [(0,)]:
+        alike = nodes.where(F.size("vector") == size)
+        folders.append(work_dir(spark, "links"))
+        distinct_links(alike, threshold, shard).write.parquet(folders[-1])
+        recall = audit(alike, spark.read.parquet(folders[-1]), threshold)
+        if recall < RECALL:
+            raise RuntimeError(f"only {recall:.3f} of the sampled links between vectors of {size} components were found")
+    links = spark.read.parquet(*folders)
 
     parts = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counted = links.groupBy("id").agg(F.sum("links").alias("links"))

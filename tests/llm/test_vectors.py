@@ -66,3 +66,10 @@ def test_vectors_of_one_direction_all_link(spark):
         rows = spark.createDataFrame([(i, (f * v).tolist()) for i, f in enumerate(factors)], "vec_id long, embedding array<double>")
         found = near_vectors.near_vectors(rows).collect()
         assert {(r.n_links, r.component_id) for r in found} == {(len(factors) - 1, 0)}
+
+
+def test_vectors_link_within_each_number_of_components(spark):
+    vectors = [[1.0, 0.0, 0.0]] * 3 + [[1.0, 0.0], [1.0, 0.1], [1.0, 0.0], [0.0, 1.0]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(rows).collect()}
+    assert found == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6)}
