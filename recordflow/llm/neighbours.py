@@ -18,7 +18,7 @@ from recordflow.llm.graphs import NONE, beam_search, build
 from recordflow.llm.vectors import SHARD, comparable, matrix, padded
 from recordflow.sources.tables import read_table, work_dir
 
-BEAM = 96  # best nodes that a query keeps in a shard; recall of 20 neighbours is about 0.97
+BEAM = 96  # best nodes that a query keeps in a shard, at least; recall of 20 neighbours is about 0.97
 BLOCK = 8192  # queries searched by one task
 
 
@@ -69,7 +69,8 @@ def searcher(k: int, beam: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.Dat
             length = np.sqrt((points[0].astype(float) ** 2).sum())
             scaled = asked * (length / np.sqrt((asked ** 2).sum(axis=1, keepdims=True)))
             found, _ = beam_search(points, np.stack(nodes["edges"].to_list()), int(nodes["entry"][0]),
-                                   np.column_stack([scaled, np.zeros(len(asked))]).astype(np.float32), beam)
+                                   np.column_stack([scaled, np.zeros(len(asked))]).astype(np.float32),
+                                   min(beam, len(nodes)))
             ids = padded(nodes["ids"], NONE, np.int64)
             copies = nodes["ids"].str.len().to_numpy()
             for query, vector, hits in zip(queries["id"], asked, found):
@@ -114,7 +115,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec
     ready = graphs.withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")))
     key = ["dimensions", "shard", "block"]
     found = ready.groupBy(*key).cogroup(sent.groupBy(*key)).applyInPandas(
-        searcher(k, beam), "query_id long, vec_id long, score double")
+        searcher(k, max(beam, 4 * k)), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

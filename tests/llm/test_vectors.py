@@ -73,3 +73,9 @@ def test_vectors_link_within_each_number_of_components(spark):
     rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
     found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(rows).collect()}
     assert found == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6)}
+
+
+def test_as_many_neighbours_as_asked_for(spark):
+    vectors = np.random.default_rng(3).normal(size=(300, 16)).tolist()
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    assert neighbours.nearest(rows, rows.where("vec_id = 0"), k=200).count() == 200
