@@ -60,15 +60,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     ``rules`` has ``rule`` (``host/path``) and ``verdict`` (``allow`` or ``block``). A rule covers
     its host and all subdomains where the URL's path starts with the rule's path. The longest
     rule wins, of equally long ones that with the longer host; a rule listed with both verdicts
-    blocks. URLs that no rule covers get ``default`` and a null ``rule``.
+    blocks. A rule without a slash covers every path of its host; one without a host covers nothing.
+    Hosts are compared and returned in lower case. URLs that no rule covers get ``default`` and a null ``rule``.
 
     A null URL, or one without ``://``, has an empty host and path, which no rule covers. Repeated
     rows each keep their row. Columns of ``pages`` named like a result column are replaced. With
     an empty rule table every URL gets ``default``.
     """
-    listed = (rules.where("rule IS NOT NULL AND instr(rule, '/') > 1")
-              .groupBy("rule").agg(F.max("verdict").alias("verdict"))
-              .withColumn("rule_host", F.substring_index("rule", "/", 1)))
+    listed = (rules.withColumn("rule_host", F.translate(F.substring_index("rule", "/", 1), UPPER, LOWER))
+              .where("rule_host != ''")
+              .withColumn("rule", F.expr("concat(rule_host, substr(rule, length(rule_host) + 1))"))
+              .groupBy("rule", "rule_host").agg(F.max("verdict").alias("verdict")))
     # As many lengths as the longest rule has characters, however long the list.
     lengths = listed.agg(
         F.sort_array(F.collect_set(F.length("rule_host"))),

@@ -53,6 +53,14 @@ def test_url_rule_edges(spark):
     assert {r.verdict for r in urls.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
 
 
+def test_url_rules_of_whole_hosts_and_with_capitals(spark):
+    rules = spark.createDataFrame([("bad.com", "block"), ("Worse.ORG/Ab", "block")], "rule string, verdict string")
+    urls_ = ["http://bad.com", "http://a.bad.com/x", "http://worse.org/Abc", "http://worse.org/abc", "http://notbad.com/"]
+    pages = spark.createDataFrame([(x,) for x in urls_], "url string")
+    got = {r.url: r.verdict for r in urls.judge_urls(pages, rules).collect()}
+    assert [got[x] for x in urls_] == ["block", "block", "block", "allow", "allow"]
+
+
 def test_shared_lines_go_but_for_one(spark):
     common, rare = "a line that stands on every site", "a line that two sites have, no more"
     texts = [f"own {i}\n{common}" + (f"\n{rare}" if i < 2 else "") for i in range(6)] + [None, ""]
