@@ -18,20 +18,17 @@ KINDS = ("string", "integer", "number", "boolean", "null", "object", "array")
 # such as 5.00, were written with a point.
 LONG_INTEGER = r"^DECIMAL\((?:19|[23][0-9]),0\)$"
 
-# Stands behind the document while it is parsed; text after the document displaces it.
-END = "end of document"
-
-
 def parse_json_object(text: Column) -> Column:
     """The document as a variant when ``text`` is one complete JSON object without repeated keys,
     else NULL.
 
     The parser stops after the first value, so the text is parsed once as the first element of
-    a list that must go on with a known second one.
+    a list that must go on with a hash of the text, which the text itself can't hold.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
+    end = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]")))
     complete = F.transform(F.array(listed), lambda v: F.when(
-        F.try_variant_get(v, "$[1]", "string") == END, F.variant_get(v, "$[0]", "variant")))
+        F.try_variant_get(v, "$[1]", "bigint") == end, F.variant_get(v, "$[0]", "variant")))
     return F.when(text.rlike(r"^\s*\{"), F.element_at(complete, 1))
 
 

@@ -249,7 +249,7 @@ def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
 
     def fits(f: F.Column) -> F.Column:
         number = f["kind"].isin("integer", "number") | (
-            (f["kind"] == "string") & F.coalesce(f["text"].rlike(NUMERIC_TEXT.pattern), F.lit(False)))
+            (f["kind"] == "string") & F.coalesce(f["text"].rlike(NUMERIC_TEXT.pattern + r"\z"), F.lit(False)))
         out = F.when(f["type"].isin(*NUMERIC_FIELD_TYPES), number)
         for name, kinds in FIELD_TYPE_KINDS.items():
             out = out.when(f["type"] == name, f["kind"].isin(*kinds))

@@ -43,15 +43,20 @@ def table_write(
     """Create, append to or overwrite a catalog table.
 
     With ``mode="overwrite"`` and ``partition_by`` set, only the partitions present in ``df``
-    are replaced (dynamic partition overwrite); other partitions stay as they are. Partitioned
-    writes are rebalanced on the partition columns first, as in ``write_partitions``.
+    are replaced (dynamic partition overwrite); other partitions stay as they are. This needs an
+    existing table to be partitioned by these columns: otherwise rows would be lost that ``df``
+    doesn't replace, so a ``ValueError`` is raised. Partitioned writes are rebalanced on the partition
+    columns first, as in ``write_partitions``.
     """
     spark = df.sparkSession
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     if mode == "overwrite" and partition_by and _table_exists(spark, name):
-        # The table defines its partitioning; rows go in by the table's column order. Inserts
-        # into catalog tables take the overwrite mode from the session only.
+        by = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+        if [c.lower() for c in by] != [c.lower() for c in partition_by]:
+            raise ValueError(f"{name} is partitioned by {by or 'nothing'}, not by {list(partition_by)}")
+        # Rows go in by the table's column order. Inserts into catalog tables take the overwrite mode
+        # from the session only.
         key = "spark.sql.sources.partitionOverwriteMode"
         before = spark.conf.get(key)
         spark.conf.set(key, "dynamic")

@@ -20,12 +20,12 @@ INCOMPLETE = ['{"a":1} junk', '{"a":1}{"b":2}', '{"a":1}]', '{"a":1},{"a":2}', '
 
 
 def test_only_complete_objects_are_parsed(spark):
-    texts = INCOMPLETE[:-1] + ['{"a":1}', ' {"a":1}\n']
+    texts = INCOMPLETE + ['{"a":1}', ' {"a":1}\n']
     df = spark.createDataFrame([(x,) for x in texts], "x string")
     good = [r.x for r in df.where(parse_json_object(F.col("x")).isNotNull()).collect()]
     assert good == texts[-2:]
-    assert [r.v for r in get_path(df, "x", ["a"], "v", "int", default=-1).collect()] == [-1] * 9 + [1, 1]
-    assert [r.mismatch for r in check_schema(df, "x", {"a": ("integer",)}).collect()] == [True] * 9 + [False] * 2
+    assert [r.v for r in get_path(df, "x", ["a"], "v", "int", default=-1).collect()] == [-1] * 10 + [1, 1]
+    assert [r.mismatch for r in check_schema(df, "x", {"a": ("integer",)}).collect()] == [True] * 10 + [False] * 2
 
 
 def test_documents_are_parsed_once(spark, sf):
@@ -52,6 +52,17 @@ def test_totals_must_be_exact(payload):
         checks.parse_total(payload)
 
 
+def test_amount_fields_take_numbers_and_nothing_but_numeric_text(spark, tmp_path):
+    totals = ['"12 EUR"', '"1e5x"', '"12\\n"', '""', "true", '"-12.50"', "7", "1.5", '".5"']
+    rows = [(i, 1, "ACC", "payment", None, dt.datetime(2026, 1, 1), None, None, f'{{"schema":1,"total":{x}}}', None, None, None)
+            for i, x in enumerate(totals)]
+    spark.createDataFrame(rows, TABLES["source_records"]).write.parquet(f"{tmp_path}/source_records.parquet")
+    field = [(1, "payment", 1, "total", "decimal(18,4)", True)]
+    spark.createDataFrame(field, TABLES["type_schemas"]).write.parquet(f"{tmp_path}/type_schemas.parquet")
+    found = {r.record_id: r.mismatched for r in checks.schema_conformance(spark, str(tmp_path)).collect()}
+    assert [found[i] for i in range(len(totals))] == [["total"]] * 5 + [[]] * 4
+
+
 def test_patterns_match_all_scripts(spark):
     df = spark.createDataFrame([("éa",), ("-a",)], "x string")
     assert [r.x for r in df.where(F.col("x").rlike(anchored(r"\w+"))).collect()] == ["éa"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
@@ -29,6 +30,16 @@ def test_catalog_write_read_and_partition_replace(spark):
     spark.sql(f"DROP TABLE {name}")
 
 
+def test_partitions_of_a_table_without_them_are_not_overwritten(spark):
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "p int, s string")
+    table_write(rows, name)
+    with pytest.raises(ValueError, match="partitioned by nothing"):
+        table_write(rows.where("p = 2"), name, mode="overwrite", partition_by=["p"])
+    assert table_read(spark, name).count() == 2
+    spark.sql(f"DROP TABLE {name}")
+
+
 def test_write_partitions_is_idempotent(spark, tmp_path):
     path = str(tmp_path / "t")
     df = spark.createDataFrame([(b, i) for b in range(4) for i in range(5)], "b int, i int")
