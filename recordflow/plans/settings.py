@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.groups import last_row_per_group, next_in_order
+from recordflow.operators.timelines import as_of_join
 from recordflow.plans.runs import DEFAULT_ENV, ENVS
 from recordflow.sources.tables import read_table
 
@@ -39,18 +40,27 @@ def settings_history(spark: SparkSession, root: str, envs=ENVS) -> DataFrame:
         "env", "path", "valid_from", "valid_to", "c.value_json", "source", "c.change_id")
 
 
+def settings_snapshots(history: DataFrame) -> DataFrame:
+    """Per environment and moment ``at`` on which a setting changed, all settings in force from then on.
+
+    The history of settings is small however much data there is, and so are its snapshots.
+    """
+    moments = history.select("env", F.explode(F.array("valid_from", "valid_to")).alias("at")).where("at IS NOT NULL").distinct()
+    in_force = history.select(F.col("env").alias("of_env"), "path", "value_json", "valid_from", "valid_to")
+    held = ((F.col("env") == F.col("of_env")) & (F.col("valid_from") <= F.col("at"))
+            & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("at"))))
+    entry = F.when(F.col("path").isNotNull(), F.struct("path", "value_json"))
+    return moments.join(in_force, held, "left").groupBy("env", "at").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("settings"))
+
+
 def run_settings(spark: SparkSession, root: str) -> DataFrame:
     """Per run, the settings in force when it started, the run before it of the same job and
     environment, and the paths whose settings differ between the two."""
     runs = read_table(spark, root, "job_runs").select("run_id", "job_name", "env", "started_at")
-    history = settings_history(spark, root).select(F.col("env").alias("of_env"), "path", "value_json", "valid_from", "valid_to")
-    in_force = ((F.col("env") == F.col("of_env")) & (F.col("valid_from") <= F.col("started_at"))
-                & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("started_at"))))
-    held = runs.join(history, in_force).groupBy("run_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("path", "value_json"))).alias("settings"))
     none = F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<string>"))
-    settings = runs.select("run_id").join(held, "run_id", "left").select(
-        "run_id", F.coalesce("settings", none).alias("settings"))
+    settings = as_of_join(runs, settings_snapshots(settings_history(spark, root)), ["env"], "started_at", "at",
+                          ["settings"]).select("run_id", F.coalesce("matched.settings", none).alias("settings"))
     following = next_in_order(runs, ["job_name", "env"], ["started_at", "run_id"], "run_id", "next", F.to_date("started_at"))
     previous = following.where("next IS NOT NULL").select(F.col("next").alias("run_id"), F.col("run_id").alias("previous_run_id"))
     before = previous.join(settings.select(F.col("run_id").alias("previous_run_id"), F.col("settings").alias("old")),
