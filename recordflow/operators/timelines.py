@@ -1,8 +1,7 @@
 """Operators that match rows by time: the value in force at a moment, and runs of activity.
 
-Groups are cut into spans of time, and every span is worked on by itself. What holds at the start of a
-span comes from a small summary of those before it. A group with a large share of all rows is
-therefore spread over many tasks, and rows are never paired with all earlier ones.
+Groups are cut into spans of time, and small summaries link the spans. A group with a large share of all
+rows is therefore spread over many tasks, and rows are never paired with all earlier ones.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.operators.groups import next_in_order, running_offset
+from recordflow.functions.values import wall_micros
 
 
 def as_of_join(
@@ -51,16 +50,18 @@ def as_of_join(
             .select("_row.*", F.col("_told.v").alias(out)))
 
 
-def sessions(df: DataFrame, by: Sequence[str], time: str, key: str, gap_seconds: int, span: str = "day") -> DataFrame:
+def sessions(df: DataFrame, by: Sequence[str], time: str, gap_seconds: int) -> DataFrame:
     """Group each group's rows into sessions that end once nothing happens for ``gap_seconds``.
 
-    ``key`` orders rows of the same time. Returns per session the group columns, ``session_start``,
-    ``session_end`` and ``records``. Rows without a time are left out.
+    Returns per session the group columns, ``session_start``, ``session_end`` and ``records``. Rows without
+    a time are left out. Rows within one span of that length always share a session, so they are counted
+    together first; what is then put in order grows with the time covered, not with the number of rows.
     """
-    rows = df.where(F.col(time).isNotNull()).select(*by, F.col(time).alias("_at"), F.col(key).alias("_key"))
-    bucket = F.date_trunc(span, "_at")
-    linked = next_in_order(rows, by, ["_at", "_key"], "_at", "_next", bucket)
-    ends = F.col("_next").isNull() | (F.timestamp_diff("MICROSECOND", "_at", "_next") >= gap_seconds * 1_000_000)
-    numbered = running_offset(linked, by, ["_at", "_key"], ends.cast("long"), "_session", bucket)
-    return numbered.groupBy(*by, "_session").agg(
-        F.min("_at").alias("session_start"), F.max("_at").alias("session_end"), F.count("*").alias("records")).drop("_session")
+    gap = gap_seconds * 1_000_000
+    spans = (df.where(F.col(time).isNotNull()).groupBy(*by, F.floor(wall_micros(F.col(time)) / gap).alias("_span"))
+             .agg(F.min(time).alias("_first"), F.max(time).alias("_last"), F.count("*").alias("_n")))
+    order = Window.partitionBy(*by).orderBy("_span")
+    quiet = F.timestamp_diff("MICROSECOND", F.lag("_last").over(order), F.col("_first"))
+    opened = spans.withColumn("_opens", F.coalesce(quiet >= gap, F.lit(True)).cast("int"))
+    return opened.withColumn("_session", F.sum("_opens").over(order)).groupBy(*by, "_session").agg(
+        F.min("_first").alias("session_start"), F.max("_last").alias("session_end"), F.sum("_n").alias("records")).drop("_session")

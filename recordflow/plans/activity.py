@@ -54,7 +54,7 @@ FROM w"""
 
 def account_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Each account's clean records in sessions that end after an hour without activity."""
-    return sessions(timed_records(spark, root), ["entity_key"], "event_time", "record_id", SESSION_GAP)
+    return sessions(timed_records(spark, root), ["entity_key"], "event_time", SESSION_GAP)
 
 
 ACCOUNT_SESSIONS_SQL = f"""

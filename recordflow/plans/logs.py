@@ -101,8 +101,12 @@ FROM log_lines WHERE {_is_object_sql('line')}"""
 
 def timed_calls(spark: SparkSession, root: str) -> DataFrame:
     """call_timing lines with a function name and a non-negative duration; repeats kept."""
-    p = parse_log(spark, root)
-    return p.where((F.col("msg") == "call_timing") & F.col("fn").isNotNull() & (F.col("delta_t") >= 0)).select(
+    return structured_calls(log_lines(spark, root))
+
+
+def structured_calls(lines: DataFrame) -> DataFrame:
+    """The timed calls among raw log lines."""
+    return structured(parse_lines(lines)).where((F.col("msg") == "call_timing") & F.col("fn").isNotNull() & (F.col("delta_t") >= 0)).select(
         "line_id", "run_id", "logged_at", "fn", "delta_t")
 
 

@@ -276,7 +276,7 @@ ACCOUNT_DAILY_TOTALS_SQL = f"""SELECT entity_key, currency, CAST(event_ts AS DAT
 FROM ({CLEAN_RECORDS_SQL}) WHERE amount IS NOT NULL GROUP BY 1, 2, 3"""
 
 
-def _valid_lines(lines: Column) -> Column:
+def valid_lines(lines: Column) -> Column:
     return F.filter(lines, lambda x: x["sku"].isNotNull() & x["qty"].isNotNull()
                     & x["unit_price"].isNotNull() & (x["qty"] > 0))
 
@@ -289,7 +289,7 @@ def invoice_line_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct record with order lines: line count, valid lines, exact total of the
     valid lines, and whether the record's amount disagrees with it."""
     d = distinct_records(spark, root).where(F.col("lines").isNotNull())
-    valid = _valid_lines(F.col("lines"))
+    valid = valid_lines(F.col("lines"))
     total = F.aggregate(valid, F.lit(0).cast(LINE_TOTAL_TYPE),
                         lambda acc, x: (acc + _line_value(x)).cast(LINE_TOTAL_TYPE))
     return d.select(
@@ -317,7 +317,7 @@ def sku_revenue_top(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     the smaller sku. Revenue is aggregated per sku with map-side combining; the top rows are
     taken with a per-partition top-k before the final merge."""
     d = distinct_records(spark, root).where(kind_name(F.col("record_type")) == "invoice")
-    lines = d.select(F.explode(_valid_lines(F.col("lines"))).alias("x"))
+    lines = d.select(F.explode(valid_lines(F.col("lines"))).alias("x"))
     per_sku = lines.groupBy(F.col("x")["sku"].alias("sku")).agg(
         F.sum(_line_value(F.col("x"))).cast(LINE_TOTAL_TYPE).alias("revenue"),
         F.count(F.lit(1)).alias("lines"),

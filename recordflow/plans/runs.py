@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from recordflow.operators.filters import regex_match
 from recordflow.operators.groups import last_row_per_group
 from recordflow.functions.values import wall_micros
+from recordflow.plans.logs import PARSE_LOG_SQL, log_lines, parse_lines, structured
 from recordflow.sources.tables import read_table
 
 # Environments a job runs in; 'default' entries apply where an environment has none.
@@ -217,3 +218,33 @@ SETTINGS_DRIFT_SQL = SETTING_WINNERS_SQL + """
 SELECT o.env, o.path, o.value_json AS env_value, d.value_json AS default_value
 FROM w o LEFT JOIN (SELECT * FROM w WHERE env = 'default') d USING (path)
 WHERE o.env IN ('prod', 'test', 'dev') AND (d.value_json IS NULL OR CAST(json(o.value_json) AS VARCHAR) <> CAST(json(d.value_json) AS VARCHAR))"""
+
+
+def failed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Every run that failed or never finished, with the last error it logged, the number of records it
+    rejected, and the step that rejected most of them."""
+    failed = job_runs(spark, root).where(~F.col("outcome").eqNullSafe("ok")).select(
+        "run_id", "job_name", "env", "batch_id", "started_at")
+    ids = failed.select("run_id")
+    errors = (structured(parse_lines(log_lines(spark, root).join(ids, "run_id", "left_semi"))).where("level = 'error'")
+              .groupBy("run_id").agg(F.max_by("msg", F.struct("logged_at", "line_id")).alias("last_error")))
+    steps = read_table(spark, root, "reject_log").join(ids, "run_id", "left_semi").groupBy("run_id", "step").agg(
+        F.count("*").alias("n"))
+    rejects = steps.groupBy("run_id").agg(
+        F.sum("n").alias("rejects"), F.min_by("step", F.struct(-F.col("n"), "step")).alias("top_step"))
+    return failed.join(errors, "run_id", "left").join(rejects, "run_id", "left").select(
+        *failed.columns, "last_error", F.coalesce("rejects", F.lit(0)).alias("rejects"), "top_step")
+
+
+FAILED_RUNS_SQL = f"""
+WITH e AS (
+  SELECT run_id, msg FROM ({PARSE_LOG_SQL}) WHERE level = 'error'
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY logged_at DESC, line_id DESC) = 1
+), s AS (
+  SELECT run_id, step, count(*) AS n FROM reject_log GROUP BY ALL
+), t AS (
+  SELECT run_id, sum(n) OVER (PARTITION BY run_id) AS rejects, step AS top_step FROM s
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY n DESC, step) = 1
+)
+SELECT run_id, job_name, env, batch_id, started_at, msg AS last_error, CAST(coalesce(rejects, 0) AS BIGINT) AS rejects, top_step
+FROM job_runs LEFT JOIN e USING (run_id) LEFT JOIN t USING (run_id) WHERE outcome IS DISTINCT FROM 'ok'"""

@@ -32,7 +32,7 @@ def test_value_in_force(spark):
 def test_sessions_end_after_a_gap(spark):
     minutes = [0, 59, 118, 178, 178, 1400, 1459, 1500, 4000]
     rows = [("a", START + dt.timedelta(minutes=m), i) for i, m in enumerate(minutes)] + [("b", None, 1), ("b", START, 2)]
-    got = sessions(spark.createDataFrame(rows, "who string, t timestamp_ntz, id int"), ["who"], "t", "id", 3600).collect()
+    got = sessions(spark.createDataFrame(rows, "who string, t timestamp_ntz, id int"), ["who"], "t", 3600).collect()
     found = sorted((x.who, (x.session_start - START).seconds // 60 + (x.session_start - START).days * 1440, x.records) for x in got)
     assert found == [("a", 0, 3), ("a", 178, 2), ("a", 1400, 3), ("a", 4000, 1), ("b", 0, 1)]
 
