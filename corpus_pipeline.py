@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.llm import lines, packing, quality, repeats, simhash
-from recordflow.sources.tables import read_table, work_dir
+from recordflow.sources.tables import read_table, work_dir, work_dirs_removed
 
 STAGES = [
     ("quality classifier", quality.keep_good),
@@ -21,10 +21,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents in ``folder``."""
+    """Apply all stages to the documents in ``folder``. Only the last stage's table stays."""
+    packed = work_dir(spark, "packed")
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        staged = work_dir(spark, name.lower().replace(" ", "-"))
-        stage(spark, docs, folder).write.parquet(staged)
-        docs = spark.read.parquet(staged)
+    with work_dirs_removed(spark):
+        for name, stage in STAGES:
+            staged = packed if name == STAGES[-1][0] else work_dir(spark, name.lower().replace(" ", "-"))
+            with work_dirs_removed(spark):
+                stage(spark, docs, folder).write.parquet(staged)
+            docs = spark.read.parquet(staged)
     return docs

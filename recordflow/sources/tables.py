@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -131,13 +132,29 @@ def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """``df`` written once to a fresh work folder and read back, which cuts its lineage. The folder
     is removed at the end of the ``with`` block."""
     spark = df.sparkSession
-    folder = work_dir(spark, name)
-    try:
+    with work_dirs_removed(spark):
+        folder = work_dir(spark, name)
         df.write.parquet(folder)
         yield spark.read.schema(df.schema).parquet(folder)
+
+
+#: Work folders to remove at the end of the innermost ``work_dirs_removed`` block, if there is one.
+_TO_REMOVE: ContextVar[list[str] | None] = ContextVar("to_remove", default=None)
+
+
+@contextmanager
+def work_dirs_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made inside the ``with`` block at its end, when what was read from them
+    has been written elsewhere."""
+    made: list[str] = []
+    before = _TO_REMOVE.set(made)
+    try:
+        yield
     finally:
-        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+        _TO_REMOVE.reset(before)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -151,7 +168,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/recordflow/{name}-{uuid.uuid4().hex}"
+    folder = f"{base.rstrip('/')}/recordflow/{name}-{uuid.uuid4().hex}"
+    if _TO_REMOVE.get() is not None:
+        _TO_REMOVE.get().append(folder)
+    return folder
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
