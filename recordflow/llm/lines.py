@@ -7,6 +7,8 @@ no more than any other. Only lines whose estimate lies near the threshold are co
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,26 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*columns)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def with_new_text(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Documents with the texts that ``change`` gives them, and ``n_chars`` to match.
+
+    All other columns stay as they are, also those named like a column that ``change`` adds.
+    """
+    others = F.struct(*(c for c in docs.columns if c not in ("text", "n_chars")))
+    changed = change(docs.select("doc_id", "source", "text", others.alias("others")))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return changed.select(*((new[c] if c in new else F.col("others")[c]).cast(docs.schema[c].dataType).alias(c)
+                            for c in docs.columns))
+
+
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     """Of rows ``(line, site, id)``, the lines on at least ``min_sites`` sites.
 
@@ -52,22 +74,23 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", site: str = "source",
     A null text stays null, with no lines. Rows that repeat an id and text are treated alike.
     Columns named like a result column are replaced.
     """
-    rows = docs.withColumn("__row", row_key(doc_id, text))
+    row, drop = free_name(docs, "__row"), free_name(docs, "__drop")
+    rows = docs.withColumn(row, row_key(doc_id, text))
     split = F.split(F.col(text), "\n")
-    lines = (rows.select("__row", F.col(doc_id).alias("id"), F.col(site).cast("string").alias("site"),
+    lines = (rows.select(F.col(row).alias("row"), F.col(doc_id).alias("id"), F.col(site).cast("string").alias("site"),
                          F.posexplode(split).alias("pos", "raw"))
              .withColumn("raw", F.trim("raw"))
              .where(F.col("raw").rlike(r"(?U)\S"))
-             .select("__row", "id", "site", "pos", F.xxhash64("raw").alias("line")))
+             .select("row", "id", "site", "pos", F.xxhash64("raw").alias("line")))
     marks = (lines.join(shared_lines(lines.select("line", "site", "id"), min_sites), "line")
              .where("id IS NULL AND keeper IS NOT NULL OR id != keeper")
-             .groupBy("__row").agg(F.collect_set("pos").alias("__drop")))
-    kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("__drop", i)), "\n")
-    return (rows.join(marks, "__row", "left")
+             .groupBy(F.col("row").alias(row)).agg(F.collect_set("pos").alias(drop)))
+    kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains(drop, i)), "\n")
+    return (rows.join(marks, row, "left")
             .withColumns({"n_lines": F.coalesce(F.size(split), F.lit(0)),
-                          "n_removed": F.coalesce(F.size("__drop"), F.lit(0)),
-                          text: F.when(F.col("__drop").isNull(), F.col(text)).otherwise(kept)})
-            .drop("__row", "__drop"))
+                          "n_removed": F.coalesce(F.size(drop), F.lit(0)),
+                          text: F.when(F.col(drop).isNull(), F.col(text)).otherwise(kept)})
+            .drop(row, drop))
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,5 +101,4 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: the documents with their shared boilerplate lines removed."""
-    return (drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(docs.columns))
+    return with_new_text(docs, drop_shared_lines)

@@ -98,28 +98,40 @@ def quality_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     each get a score.
     """
     statistics = text_statistics(text)
-    names = list(statistics)
     staged = work_dir(docs.sparkSession, "statistics")
     docs.select(F.col(doc_id).alias("doc_id"), *(c.alias(n) for n, c in statistics.items())).write.parquet(staged)
-    rows = docs.sparkSession.read.parquet(staged).withColumn(
-        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)))
-    known = (labels.where(F.col(label).isNotNull()).groupBy(F.col(doc_id).alias("doc_id"))
-             .agg(F.max(label).alias("label")))
-    staged = work_dir(docs.sparkSession, "labelled")
-    (rows.where("NOT held_out").join(known, "doc_id")
-     .orderBy(F.xxhash64("doc_id"), *names).limit(SAMPLE).write.parquet(staged))
-    score = fit_rules(docs.sparkSession.read.parquet(staged), names)
-    return (rows.withColumn("score", score)
+    rows = docs.sparkSession.read.parquet(staged).withColumn("held_out", held_out("doc_id"))
+    labels = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).alias("label"))
+    return (rows.withColumn("score", learned_score(rows, labels, list(statistics)))
             .select("doc_id", "held_out", "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted")))
 
 
+def held_out(doc_id: str) -> Column:
+    """Whether a document's label must not be learned from: true for a quarter of the ids, by checksum."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
+
+
+def learned_score(rows: DataFrame, labels: DataFrame, names: list[str]) -> Column:
+    """Score column over the statistics ``names``, learned from those of ``rows`` that have a label."""
+    known = labels.where("label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
+    staged = work_dir(rows.sparkSession, "labelled")
+    (rows.where(~held_out("doc_id")).select("doc_id", *names).join(known, "doc_id")
+     .orderBy(F.xxhash64("doc_id"), *names).limit(SAMPLE).write.parquet(staged))
+    return fit_rules(rows.sparkSession.read.parquet(staged), names)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document."""
     return quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: the documents that the quality classifier accepts."""
-    rejected = (quality_scores(docs, read_table(spark, folder, "labels"))
-                .where("predicted = 0").select("doc_id").distinct())
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Pipeline stage: the documents that the quality classifier accepts.
+
+    Every row is judged by its own text, whatever its id.
+    """
+    statistics = text_statistics("text")
+    measured = docs.select("doc_id", F.struct(*docs.columns).alias("given"), *(c.alias(n) for n, c in statistics.items()))
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    score = learned_score(measured, labels, list(statistics))
+    return measured.where(score >= ACCEPT).select("given.*")

@@ -10,6 +10,7 @@ hashed than necessary, but the result stays the same.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from recordflow.llm.lines import row_key
+from recordflow.llm.lines import free_name, row_key, with_new_text
 from recordflow.sources.tables import read_table, work_dir
 
 WINDOW = 35
@@ -30,6 +31,9 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
+WORD = re.compile(rb"[^ \t-\r]+")
+
+
 def split_words(text: str | None) -> list[bytes]:
     """Words between ASCII white space."""
     return (text or "").encode("utf-8", "surrogatepass").split()
@@ -88,7 +92,15 @@ def shared_anchors(docs: DataFrame, text: str, window: int) -> np.ndarray:
     return bitmap
 
 
-def seeded_windows(docs: DataFrame, text: str, window: int, bitmap: np.ndarray) -> DataFrame:
+def without_words(text: str, keep: np.ndarray) -> str:
+    """The text without some of its words and the white space behind each of them."""
+    raw = text.encode("utf-8", "surrogatepass")
+    starts = [m.start() for m in WORD.finditer(raw)]
+    pieces = [raw[a:b] for a, b, kept in zip(starts, [*starts[1:], len(raw)], keep) if kept]
+    return (raw[:starts[0]] + b"".join(pieces)).decode("utf-8", "surrogatepass")
+
+
+def seeded_windows(docs: DataFrame, row: str, text: str, window: int, bitmap: np.ndarray) -> DataFrame:
     """Windows over a shared anchor, one row ``(row, pos, hash)`` for each hash in a document.
 
     Windows that occur twice in their document have position -1: they are repeats anyway.
@@ -116,12 +128,15 @@ def seeded_windows(docs: DataFrame, text: str, window: int, bitmap: np.ndarray)
                     [pa.array(np.concatenate(rows)), pa.array(np.concatenate(places)),
                      pa.array(np.concatenate(found).view(np.int64))], names=["row", "pos", "hash"])
 
-    return docs.select("__row", text).mapInArrow(run, "row long, pos int, hash long")
+    return docs.select(row, text).mapInArrow(run, "row long, pos int, hash long")
 
 
-def drop_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", window: int = WINDOW) -> DataFrame:
+def drop_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", window: int = WINDOW,
+                 keep_space: bool = False) -> DataFrame:
     """Add ``kept``, the words outside repeats joined by one blank, ``n_words`` and ``n_removed``.
 
+    With ``keep_space``, the white space in ``kept`` is that of the text, line breaks included.
+
     A word is removed if a window of ``window`` words over it also starts anywhere else, in the same
     document or another. All occurrences go. Words are separated by ASCII white space and compared
     as they are. A null text has no words; texts shorter than a window keep all. Repeated rows
@@ -129,13 +144,13 @@ def drop_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wi
     """
     if window < ANCHOR:
         raise ValueError(f"a window has at least {ANCHOR} words")
-    rows = docs.withColumn("__row", row_key(doc_id, text))
-    found = seeded_windows(rows, text, window, shared_anchors(docs, text, window))
+    row, starts, result = (free_name(docs, x) for x in ("__row", "__starts", "__out"))
+    rows = docs.withColumn(row, row_key(doc_id, text))
+    found = seeded_windows(rows, row, text, window, shared_anchors(docs, text, window))
     staged = work_dir(docs.sparkSession, "repeats")
     found.groupBy("hash").count().where("count > 1").select("hash").write.parquet(staged)
     marks = (found.where("pos >= 0").join(docs.sparkSession.read.parquet(staged), "hash")
-             .groupBy("row").agg(F.collect_list("pos").alias("__starts"))
-             .withColumnRenamed("row", "__row"))
+             .groupBy(F.col("row").alias(row)).agg(F.collect_list("pos").alias(starts)))
 
     @F.pandas_udf("kept string, n_words long, n_removed long")
     def without(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
@@ -154,13 +169,17 @@ def drop_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wi
                 np.add.at(edge, start + window, -1)
             keep = np.cumsum(edge[:-1]) == 0
             kept = words if keep.all() else [words[i] for i in np.nonzero(keep)[0]]
-            out.append((b" ".join(kept).decode("utf-8", "surrogatepass"), len(words), len(words) - len(kept)))
+            if keep_space:
+                left = without_words(x, keep) if len(kept) < len(words) else x or ""
+            else:
+                left = b" ".join(kept).decode("utf-8", "surrogatepass")
+            out.append((left, len(words), len(words) - len(kept)))
         return pd.DataFrame(out, columns=["kept", "n_words", "n_removed"])
 
-    return (rows.join(marks, "__row", "left")
-            .withColumn("__out", without(F.col(text), F.col("__starts")))
-            .withColumns({c: F.col(f"__out.{c}") for c in ("kept", "n_words", "n_removed")})
-            .drop("__row", "__starts", "__out"))
+    return (rows.join(marks, row, "left")
+            .withColumn(result, without(F.col(text), F.col(starts)))
+            .withColumns({c: F.col(f"{result}.{c}") for c in ("kept", "n_words", "n_removed")})
+            .drop(row, starts, result))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,5 +192,4 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: the documents without passages that occur more than once."""
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return (drop_repeats(docs).withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    return with_new_text(docs, lambda rows: drop_repeats(rows, keep_space=True).withColumn("text", text))

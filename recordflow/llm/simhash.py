@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from recordflow.llm.components import connected_components
+from recordflow.llm.lines import free_name
 from recordflow.sources.tables import read_table, work_dir
 
 BITS = 64
@@ -103,12 +104,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Rows without an id stay only where no row of their group has one. Of rows that share the smallest
     id, or have none, any one stays.
     """
-    staged = work_dir(spark, "fingerprinted")
+    staged, row, found = work_dir(spark, "fingerprinted"), free_name(docs, "__row"), free_name(docs, "__print")
     # Written with the documents, since a row's key may differ when they are read again.
-    (with_fingerprints(docs, "text", WORDS, "__print").withColumn("__row", F.monotonically_increasing_id())
-     .write.parquet(staged))
+    with_fingerprints(docs, "text", WORDS, found).withColumn(row, F.monotonically_increasing_id()).write.parquet(staged)
     rows = spark.read.parquet(staged)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first")
-    prints = rows.groupBy(F.col("__print").alias("p")).agg(first)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))).alias("first")
+    prints = rows.groupBy(F.col(found).alias("p")).agg(first)
     kept = with_components(prints, DISTANCE).groupBy("component").agg(F.min("first").alias("first"))
-    return rows.join(kept.select("first.__row"), "__row", "left_semi").select(docs.columns)
+    return rows.join(kept.select(F.col("first.row").alias(row)), row, "left_semi").select(docs.columns)
