@@ -1,34 +1,38 @@
 """Approximate nearest neighbours by inner product, for a stated set of query vectors.
 
-The vectors are dealt over shards of bounded size, and each shard gets a robust-pruned search
-graph. Every query searches every shard's graph, and the best results of all shards are merged.
-Queries come in blocks, so a task holds one shard and one block however many there are.
+The vectors are dealt over shards of bounded size and similar length, and each shard gets a robust-pruned
+search graph over their directions. Every query searches every shard's graph, and the best results of all
+shards are merged. Queries come in blocks, so a task holds one shard and one block however many there are.
+
+A sample of the queries is also compared with every vector. Where too few of its neighbours were found, the
+search is repeated with a wider beam.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.graphs import NONE, beam_search, build
+from recordflow.llm.near_vectors import unit
 from recordflow.llm.vectors import SHARD, comparable, matrix, padded
 from recordflow.sources.tables import read_table, work_dir
 
 BEAM = 96  # best nodes that a query keeps in a shard, at least; recall of 20 neighbours is about 0.97
 BLOCK = 8192  # queries searched by one task
+LONGER = 1.5  # how many times longer than another a vector of the same shard may be
+AUDITED = 64  # queries whose neighbours are checked against all vectors
+RECALL = 0.9  # share of their neighbours that must be found
 
 
-def lifted(vectors: np.ndarray) -> np.ndarray:
-    """Add a component that gives all vectors the same length.
-
-    The nearest of these to a query, which has zero there, is the one with the largest inner product.
-    """
-    squares = (vectors ** 2).sum(axis=1)
-    return np.column_stack([vectors, np.sqrt(squares.max() - squares)]).astype(np.float32)
+def length_band(vector: str) -> Column:
+    """Number of the band of lengths that a vector belongs to. Length 1 lies amid its band."""
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    return F.coalesce(F.floor(F.log(length) / F.log(F.lit(LONGER)) + 0.5), F.lit(0))
 
 
 def shard_graphs(rows: DataFrame, k: int, shard: int = SHARD) -> DataFrame:
@@ -43,15 +47,17 @@ def shard_graphs(rows: DataFrame, k: int, shard: int = SHARD) -> DataFrame:
     staged = work_dir(rows.sparkSession, "nodes")
     nodes.write.parquet(staged)
     nodes = rows.sparkSession.read.parquet(staged)
-    shards = -(-nodes.count() // shard) or 1
+    kind = ["dimensions", "band"]
+    nodes = nodes.withColumns({"dimensions": F.size("vector"), "band": length_band("vector")})
+    sizes = nodes.groupBy(*kind).agg(F.ceil(F.count("*") / shard).alias("shards"))
 
     def linked(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("ids", key=lambda ids: ids.str[0], ignore_index=True)
-        edges, entry = build(lifted(matrix(part["vector"])))
+        edges, entry = build(unit(matrix(part["vector"])).astype(np.float32))
         return part.assign(slot=range(len(part)), edges=list(edges), entry=entry)
 
-    return (nodes.withColumn("dimensions", F.size("vector"))
-            .withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)))
+    return (nodes.join(sizes, kind)
+            .select("dimensions", F.xxhash64("band", F.pmod(F.xxhash64("vector"), "shards")).alias("shard"), "ids", "vector")
             .groupBy("dimensions", "shard")
             .applyInPandas(linked, "dimensions int, shard long, slot int, ids array<long>, "
                                    f"vector {nodes.schema['vector'].dataType.simpleString()}, "
@@ -65,12 +71,8 @@ def searcher(k: int, beam: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.Dat
         if len(nodes) and len(queries):
             nodes = nodes.sort_values("slot", ignore_index=True)
             vectors, asked = matrix(nodes["vector"]), matrix(queries["vector"])
-            points = lifted(vectors)
-            length = np.sqrt((points[0].astype(float) ** 2).sum())
-            scaled = asked * (length / np.sqrt((asked ** 2).sum(axis=1, keepdims=True)))
-            found, _ = beam_search(points, np.stack(nodes["edges"].to_list()), int(nodes["entry"][0]),
-                                   np.column_stack([scaled, np.zeros(len(asked))]).astype(np.float32),
-                                   min(beam, len(nodes)))
+            found, _ = beam_search(unit(vectors).astype(np.float32), np.stack(nodes["edges"].to_list()), int(nodes["entry"][0]),
+                                   unit(asked).astype(np.float32), min(beam, len(nodes)))
             ids = padded(nodes["ids"], NONE, np.int64)
             copies = nodes["ids"].str.len().to_numpy()
             for query, vector, hits in zip(queries["id"], asked, found):
@@ -88,6 +90,36 @@ def searcher(k: int, beam: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.Dat
     return search
 
 
+def best(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows of each query, ranked."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def measured_recall(rows: DataFrame, asked: DataFrame, found: DataFrame, k: int, sample: int = AUDITED) -> float:
+    """Share of the true ``k`` nearest neighbours that was found for a sample of the queries."""
+    some = asked.orderBy(F.xxhash64("id"), "id").limit(sample).toPandas()
+    if some.empty:
+        return 1.0
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for dimensions, part in batch.groupby(batch["vector"].str.len()):
+                queries, vectors, ids = some[some["vector"].str.len() == dimensions], matrix(part["vector"]), part["id"].to_numpy()
+                for query, vector in zip(queries["id"], queries["vector"]):
+                    score = np.where(ids == query, -np.inf, vectors @ np.asarray(vector, float))
+                    top = np.argsort(-score)[:k]
+                    top = top[score[top] > -np.inf]
+                    yield pd.DataFrame({"query_id": query, "vec_id": ids[top], "score": score[top]})
+
+    true = best(rows.distinct().mapInPandas(compare, "query_id long, vec_id long, score double"), k)
+    # Copies of a vector are equally good, so scores are compared and not ids.
+    least = true.groupBy("query_id").agg(F.count("*").alias("n"), (F.min("score") - 1e-9 * F.max(F.abs("score"))).alias("least"))
+    hits = found.join(least, "query_id").where("score >= least").groupBy("query_id").agg(F.count("*").alias("hits"))
+    share = least.join(hits, "query_id", "left").agg(F.sum("hits") / F.sum("n")).first()[0]
+    return 1.0 if least.isEmpty() else share or 0.0
+
+
 def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id",
             vector: str = "embedding", shard: int = SHARD, beam: int = BEAM) -> DataFrame:
     """The ``k`` rows found with the largest inner product for each query row.
@@ -95,7 +127,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, ties in the order of
     ``vec_id``. A query is not its own neighbour. Rows with a null id take no part, nor do vectors
     that are null, empty, zero or hold null or non-finite components. Vectors are compared with
-    those of their own length only. Repeated rows count once; other columns are ignored.
+    those of the same number of components only. Repeated rows count once; other columns are ignored.
     """
     def usable(df: DataFrame) -> DataFrame:
         return (df.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"))
@@ -114,11 +146,17 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec
             .withColumn("shard", F.explode("shards")).drop("shards"))
     ready = graphs.withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")))
     key = ["dimensions", "shard", "block"]
-    found = ready.groupBy(*key).cogroup(sent.groupBy(*key)).applyInPandas(
-        searcher(k, max(beam, 4 * k)), "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    beam = max(beam, 4 * k)
+    while True:
+        staged = work_dir(rows.sparkSession, "neighbours")
+        (best(ready.groupBy(*key).cogroup(sent.groupBy(*key)).applyInPandas(
+            searcher(k, beam), "query_id long, vec_id long, score double"), k)
+         .select("query_id", "rank", "vec_id", "score").write.parquet(staged))
+        found = rows.sparkSession.read.parquet(staged)
+        # A beam as wide as a shard has seen all of it.
+        if beam >= shard or measured_recall(usable(rows), asked, found, k) >= RECALL:
+            return found
+        beam *= 4
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from recordflow.sources.tables import work_dir
 
-SHARD = 500_000  # turns that a task holds at once, roughly
-DEEP = 50_000  # turns of one conversation that stay in one shard
+SHARD = 50_000  # turns that a task holds at once, roughly
+DEEP = 5_000  # turns of one conversation that stay in one shard
 
 PATHS = "conv_id long, depth long, node binary, parent binary, size long, ends boolean"
 SUMS = "node binary, n_leaves long, saved_tokens long"

@@ -79,3 +79,33 @@ def test_as_many_neighbours_as_asked_for(spark):
     vectors = np.random.default_rng(3).normal(size=(300, 16)).tolist()
     rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
     assert neighbours.nearest(rows, rows.where("vec_id = 0"), k=200).count() == 200
+
+
+def true_neighbours(vectors, query, k):
+    scores = vectors @ vectors[query]
+    scores[query] = -np.inf
+    return set(np.argsort(-scores)[:k].tolist())
+
+
+def test_neighbours_among_vectors_of_uneven_length(spark):
+    r = np.random.default_rng(5)
+    vectors = r.normal(size=(3000, 32))
+    vectors *= np.exp(r.uniform(0, np.log(10), 3000) - np.log(np.linalg.norm(vectors, axis=1)))[:, None]
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = neighbours.nearest(rows, rows.where("vec_id % 50 = 0")).collect()
+    hits = sum(x.vec_id in true_neighbours(vectors, x.query_id, 20) for x in found)
+    assert len(found) == 60 * 20 and hits >= 0.95 * len(found)
+
+
+def test_a_search_that_finds_too_little_is_repeated(spark, monkeypatch):
+    vectors = np.random.default_rng(6).normal(size=(400, 16))
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<double>")
+    queries = rows.where("id < 10")
+    good = [(q, v, float(vectors[q] @ vectors[v])) for q in range(10) for v in true_neighbours(vectors, q, 5)]
+    found = spark.createDataFrame(good[:40], "query_id long, vec_id long, score double")  # the neighbours of eight queries
+    assert abs(neighbours.measured_recall(rows, queries, found, 5) - 0.8) < 1e-9
+    shares = iter([0.5, 1.0])
+    monkeypatch.setattr(neighbours, "measured_recall", lambda *_: next(shares))
+    named = rows.withColumnsRenamed({"id": "vec_id", "vector": "embedding"})
+    assert neighbours.nearest(named, named.where("vec_id = 0"), k=5).count() == 5
+    assert next(shares, None) is None
