@@ -101,10 +101,10 @@ PAYLOAD_SCHEMA = {
 def payload_schema_check(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct record: whether its payload does not fit the payload schema, with k and
     region typed for payloads that fit."""
-    d = distinct_records(spark, root).select("record_id", "payload")
+    d = load_source_records(spark, root).select("record_id", "batch_id", "ingested_at", "payload")
     checked = check_schema(d, "payload", PAYLOAD_SCHEMA, out="mismatch",
                            typed={"k": ("attrs.k", "bigint"), "region": ("attrs.region", "string")})
-    return checked.select("record_id", "k", "region", "mismatch")
+    return earliest_deliveries(checked.drop("payload")).select("record_id", "k", "region", "mismatch")
 
 
 def _kind_sql(path: str) -> str:
@@ -130,13 +130,13 @@ SELECT record_id,
 
 
 def payments_with_truthy_k(spark: SparkSession, root: str) -> DataFrame:
-    """Record transformations applied left to right: keep the earliest delivery per record,
-    normalize the type, keep payments, add attrs.k, keep records whose k is truthy."""
+    """Record transformations applied left to right: take attrs.k from the payload, keep the earliest
+    delivery per record, normalize the type, keep payments, keep records whose k is truthy."""
     steps = [
+        lambda df: df.withColumn("k", payload_k(F.col("payload"))).drop("payload"),
         earliest_deliveries,
         lambda df: df.withColumn("t", kind_name(F.col("record_type"))),
         lambda df: filter_rows(df, F.col("t") == "payment"),
-        lambda df: df.withColumn("k", payload_k(F.col("payload"))),
         lambda df: drop_falsy(df, "k"),
     ]
     return chain(load_source_records(spark, root), steps).select("record_id", "k")
@@ -203,11 +203,12 @@ def parse_total(payload: str) -> decimal.Decimal:
 def payload_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct record, the payload total as decimal(18,4) through a fallible Python
     function; failures become error values (step parse_total, code 500) instead of stopping."""
-    d = distinct_records(spark, root).select("record_id", "payload")
+    d = load_source_records(spark, root).select("record_id", "batch_id", "ingested_at", "payload")
     r = try_map(d, parse_total, ["payload"], "value", T.DecimalType(18, 4), name="parse_total", code=500)
     e = F.col(ERROR)
-    return r.select("record_id", "value", e.isNotNull().alias("failed"), e["name"].alias("step"),
-                    e["code"].alias("code"), e["klass"].alias("klass"))
+    results = r.select("record_id", "batch_id", "ingested_at", "value", e.isNotNull().alias("failed"),
+                       e["name"].alias("step"), e["code"].alias("code"), e["klass"].alias("klass"))
+    return earliest_deliveries(results).drop("batch_id", "ingested_at")
 
 
 # ---------------------------------------------------------------- schema conformance

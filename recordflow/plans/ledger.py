@@ -63,11 +63,12 @@ def order_lines(records: DataFrame) -> DataFrame:
 def write_order_lines(spark: SparkSession, source: str, good: str, rejected: str) -> DataFrame:
     """Flatten the order lines of catalog table ``source`` into table ``good``, and write the lines
     that fail a check to table ``rejected``. Returns the good lines as read back."""
-    passed, failed = split_results(order_lines(table_read(spark, source)))
-    table_write(passed.drop(ERROR), good)
     e = F.col(ERROR)
-    table_write(failed.select("record_id", "line_no", e["name"].alias("step"), e["code"].alias("code"),
-                              e["message"].alias("message")), rejected)
+    with staged(order_lines(table_read(spark, source)), "order-lines") as lines:
+        passed, failed = split_results(lines)
+        table_write(passed.drop(ERROR), good)
+        table_write(failed.select("record_id", "line_no", e["name"].alias("step"), e["code"].alias("code"),
+                                  e["message"].alias("message")), rejected)
     return table_read(spark, good)
 
 

@@ -142,10 +142,10 @@ FROM (SELECT *, {PAYLOAD_DOC_SQL} AS doc FROM source_records)"""
 
 def first_truthy_k(spark: SparkSession, root: str) -> DataFrame:
     """Per account, the first non-zero attrs.k in arrival order, else -1."""
-    df = distinct_records(spark, root).select(
-        account_key(F.col("entity_key")).alias("entity_key"), "ingested_at", "record_id",
+    df = deliveries(spark, root).select(
+        account_key(F.col("entity_key")).alias("entity_key"), "ingested_at", "record_id", "batch_id",
         payload_k(F.col("payload")).alias("k"))
-    return first_truthy(df, "k", ["entity_key"], ["ingested_at", "record_id"], default=-1, out="v")
+    return first_truthy(earliest_deliveries(df), "k", ["entity_key"], ["ingested_at", "record_id"], default=-1, out="v")
 
 
 FIRST_TRUTHY_K_SQL = DISTINCT_RECORDS_SQL + f""", x AS (
@@ -238,14 +238,20 @@ FROM r, range(1, len(tags) + 1) t(i)"""
 
 def delivery_counts(spark: SparkSession, root: str) -> DataFrame:
     """One row per record_id: its earliest delivery and how often, in how many batches and
-    with how many exact repeats it was delivered."""
-    d = deliveries(spark, root).select("record_id", "batch_id", "ingested_at")
-    return d.groupBy("record_id").agg(
-        F.min_by("batch_id", F.struct("ingested_at", "batch_id")).alias("first_batch_id"),
-        F.min("ingested_at").alias("first_ingested_at"),
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct("batch_id").alias("batches"),
-        (F.count(F.lit(1)) - F.count_distinct("batch_id", "ingested_at")).alias("exact_repeats"),
+    with how many exact repeats it was delivered.
+
+    Repeats are counted per record, batch and time first, and then per record and batch.
+    """
+    moments = deliveries(spark, root).groupBy("record_id", "batch_id", "ingested_at").agg(F.count("*").alias("n"))
+    batches = moments.groupBy("record_id", "batch_id").agg(
+        F.min("ingested_at").alias("at"), F.sum("n").alias("n"),
+        F.count(F.when(F.col("batch_id").isNotNull(), F.col("ingested_at"))).alias("moments"))
+    return batches.groupBy("record_id").agg(
+        F.min_by("batch_id", F.struct("at", "batch_id")).alias("first_batch_id"),
+        F.min("at").alias("first_ingested_at"),
+        F.sum("n").alias("deliveries"),
+        F.count("batch_id").alias("batches"),
+        (F.sum("n") - F.sum("moments")).alias("exact_repeats"),
     )
 
 
@@ -364,19 +370,23 @@ SELECT tag, count(DISTINCT record_id) AS records, count(*) AS uses FROM t WHERE
 def payload_key_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Which payload fields occur per record type: top-level keys and, under object values,
     key.subkey paths, with the number of distinct records per JSON kind."""
-    # Each payload is parsed once; objects are read as maps of variants, at both levels.
-    as_map = "map<string,variant>"
-    d = distinct_records(spark, root).select(
-        kind_name(F.col("record_type")).alias("record_type"), parse_json_object(F.col("payload")).alias("doc"))
-    top = d.where(F.col("doc").isNotNull()).select(
-        "record_type", F.explode(F.try_variant_get("doc", "$", as_map)).alias("path", "v"))
-    top = top.withColumn("kind", json_kind(F.col("v")))
-    nested = top.where(F.col("kind") == "object").select(
-        "record_type", F.col("path").alias("parent"),
-        F.explode(F.try_variant_get("v", "$", as_map)).alias("sub", "v"),
-    ).select("record_type", F.concat_ws(".", "parent", "sub").alias("path"), json_kind(F.col("v")).alias("kind"))
-    paths = top.select("record_type", "path", "kind").unionByName(nested)
-    return paths.groupBy("record_type", "path", "kind").agg(F.count(F.lit(1)).alias("n"))
+    def fields(v: Column) -> Column:
+        return F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
+
+    def described(path: Column, v: Column) -> Column:
+        return F.struct(path.alias("path"), json_kind(v).alias("kind"))
+
+    def with_subfields(field: Column) -> Column:
+        below = F.transform(fields(field.value), lambda x: described(F.concat_ws(".", field.key, x.key), x.value))
+        nothing = F.array().cast("array<struct<path:string,kind:string>>")  # below values that aren't objects
+        return F.concat(F.array(described(field.key, field.value)), F.coalesce(below, nothing))
+
+    # Described before deliveries are deduplicated, so that payloads aren't shuffled.
+    found = F.flatten(F.transform(fields(parse_json_object(F.col("payload"))), with_subfields))
+    d = deliveries(spark, root).select("record_id", "batch_id", "ingested_at",
+                                       kind_name(F.col("record_type")).alias("record_type"), found.alias("found"))
+    return (earliest_deliveries(d).select("record_type", F.inline("found"))
+            .groupBy("record_type", "path", "kind").agg(F.count(F.lit(1)).alias("n")))
 
 
 PAYLOAD_KEY_INVENTORY_SQL = DISTINCT_RECORDS_SQL + f""", v AS (
