@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.operators.results import barrier
 from recordflow.sources.tables import read_table, work_dir
 
 SAMPLE = 20_000  # labelled rows to learn from, at most
@@ -134,4 +135,5 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     measured = docs.select("doc_id", F.struct(*docs.columns).alias("given"), *(c.alias(n) for n, c in statistics.items()))
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     score = learned_score(measured, labels, list(statistics))
-    return measured.where(score >= ACCEPT).select("given.*")
+    # Behind a barrier, the statistics aren't worked out anew for every rule that reads them.
+    return barrier(measured.withColumn("good", score >= ACCEPT), "good").where("good").select("given.*")
