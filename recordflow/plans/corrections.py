@@ -1,9 +1,10 @@
 """Correction chains: a record may supersede an earlier one, which may supersede another.
 
 For each record, the chain is followed to its original (root) by pointer jumping: every
-round joins the records still inside a chain with themselves, doubling the distance each
-pointer covers, so a chain of length L is resolved in about log2(L) rounds of one
-distributed join each. Each round is checkpointed to keep the plan short.
+round moves the pointers of the records still inside a chain, doubling the distance each
+covers, so a chain of length L is resolved in about log2(L) rounds of one distributed join
+each. Records that have reached their root are set aside; later rounds only look them up.
+Each round is checkpointed to keep the plan short.
 """
 
 from __future__ import annotations
@@ -23,23 +24,24 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     of every record that has a link: columns record_id, root_id, depth."""
     spark = links.sparkSession
     ensure_checkpoint_dir(spark)
-    s = links.select("record_id", F.col("parent").alias("anc"), F.lit(1).alias("depth")).checkpoint()
+    inside = links.select("record_id", F.col("parent").alias("anc"), F.lit(1).alias("depth")).checkpoint()
+    done = inside.limit(0)
     for _ in range(MAX_ROUNDS):
-        t = s.select(F.col("record_id").alias("anc"), F.col("anc").alias("anc2"), F.col("depth").alias("d2"))
-        j = s.join(t, "anc", "left")
-        nxt = j.select(
+        pointers = inside.unionByName(done).select(
+            F.col("record_id").alias("anc"), F.col("anc").alias("anc2"), F.col("depth").alias("d2"))
+        moved = inside.join(pointers, "anc", "left").select(
             "record_id",
             F.coalesce("anc2", "anc").alias("anc"),
             (F.col("depth") + F.coalesce("d2", F.lit(0))).alias("depth"),
             F.col("anc2").isNotNull().alias("moved"),
         ).checkpoint()
-        moved = nxt.where("moved").limit(1).count()
-        s = nxt.drop("moved")
-        if moved == 0:
+        done = done.unionByName(moved.where("NOT moved").drop("moved"))
+        inside = moved.where("moved").drop("moved")
+        if inside.isEmpty():
             break
     else:
         raise ValueError("corrections form a circle")
-    return s.select("record_id", F.col("anc").alias("root_id"), F.col("depth").cast("int").alias("depth"))
+    return done.select("record_id", F.col("anc").alias("root_id"), F.col("depth").cast("int").alias("depth"))
 
 
 def correction_chains(spark: SparkSession, root: str) -> DataFrame:

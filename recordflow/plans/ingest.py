@@ -15,6 +15,9 @@ batches, or after a stop part way, replaces the rows of those batches and leaves
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,14 +144,15 @@ def outcomes(checked: DataFrame) -> DataFrame:
     )
 
 
-def write_outcomes(rows: DataFrame, key: str, values: DataFrame, clean_path: str, reject_path: str | None) -> None:
+def write_outcomes(rows: DataFrame, key: str, values: DataFrame, clean_path: str, reject_path: str | None,
+                   days: Sequence[date] | None = None) -> None:
     """Replace the rows whose ``key`` occurs in ``values`` by ``rows``, in the clean table and, unless
-    its path is None, in the reject table."""
+    its path is None, in the reject table. Rows to replace are searched on all days, or only on ``days``."""
     good = rows.where(F.col("step").isNull()).select(*CLEAN_COLUMNS)
-    replace_rows(good, clean_path, key, values, "ingest_date")
+    replace_rows(good, clean_path, key, values, "ingest_date", days)
     if reject_path is not None:
         bad = rows.where(F.col("step").isNotNull()).select(*REJECT_COLUMNS, "ingest_date")
-        replace_rows(bad, reject_path, key, values, "ingest_date")
+        replace_rows(bad, reject_path, key, values, "ingest_date", days)
 
 
 def run_ingest(

@@ -3,6 +3,9 @@ landing-file checks and configuration resolution."""
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,23 +120,43 @@ def duration_outliers(spark: SparkSession, root: str, days: int = 30) -> DataFra
     ``days`` before their start.
 
     Runs meet in time buckets as wide as that period, each finished run in its own and the next, so a job
-    with many runs is spread over its buckets.
+    with many runs is spread over its buckets. In a bucket, one pass in order of time keeps the durations
+    of the period sorted; runs aren't compared pair by pair.
     """
     width = days * 86_400_000_000
-    runs = job_runs(spark, root).where("ended_at >= started_at").select(
-        "run_id", "job_name", "env", "started_at", "ended_at",
+    runs = job_runs(spark, root).where("ended_at >= started_at AND job_name IS NOT NULL AND env IS NOT NULL").select(
+        "run_id", "job_name", "env", "started_at", wall_micros(F.col("started_at")).alias("start"),
+        wall_micros(F.col("ended_at")).alias("end"),
         _seconds(F.col("started_at"), F.col("ended_at")).alias("duration_s"))
-    own = F.floor(wall_micros(F.col("ended_at")) / width)
-    ended = runs.select("job_name", "env", F.explode(F.array(own, own + 1)).alias("bucket"),
-                        F.col("ended_at").alias("before"), F.col("duration_s").alias("earlier"))
-    gap = F.timestamp_diff("MICROSECOND", F.col("before"), F.col("started_at"))
-    pairs = (runs.withColumn("bucket", F.floor(wall_micros(F.col("started_at")) / width))
-             .join(ended, ["job_name", "env", "bucket"]).where((gap > 0) & (gap <= width)))
-    found = pairs.groupBy("run_id", "job_name", "env", "started_at", "duration_s").agg(
-        F.sort_array(F.collect_list("earlier")).alias("d"), F.count("*").alias("earlier_runs"))
-    rank = F.expr("CAST((95 * earlier_runs + 99) DIV 100 AS INT)")  # 95% of them, rounded up
-    return found.withColumn("p95_s", F.element_at("d", rank)).where("duration_s > p95_s").select(
-        "run_id", "job_name", "env", "started_at", "duration_s", "p95_s", "earlier_runs")
+    own = F.expr(f"floor(end / {width})")
+    # Columns get names of their own, as cogroup mixes up those that both sides have from one table.
+    ended = runs.select(F.col("job_name").alias("job"), F.col("env").alias("place"), F.explode(F.array(own, own + 1)).alias("time"),
+                        "end", F.col("duration_s").alias("lasted"))
+    started = runs.drop("end").withColumn("bucket", F.expr(f"floor(start / {width})"))
+
+    def compare(started: pa.Table, ended: pa.Table) -> pa.Table:
+        started = started.sort_by("start")
+        ends, lasted = (ended.sort_by("end").column(c).to_pylist() for c in ("end", "lasted"))
+        period: list[float] = []
+        first = last = 0  # the period holds the durations from first to last - 1
+        p95, earlier = [], []
+        for start in started.column("start").to_pylist():
+            while last < len(ends) and ends[last] < start:
+                insort(period, lasted[last])
+                last += 1
+            while first < last and ends[first] < start - width:
+                del period[bisect_left(period, lasted[first])]
+                first += 1
+            p95.append(period[(95 * len(period) + 99) // 100 - 1] if period else None)  # 95% of them, rounded up
+            earlier.append(len(period))
+        return (started.select(["run_id", "job_name", "env", "started_at", "duration_s"])
+                .append_column("p95_s", pa.array(p95, pa.float64()))
+                .append_column("earlier_runs", pa.array(earlier, pa.int64())))
+
+    return (started.groupBy("job_name", "env", "bucket").cogroup(ended.groupBy("job", "place", "time"))
+            .applyInArrow(compare, "run_id long, job_name string, env string, started_at timestamp_ntz, "
+                                   "duration_s double, p95_s double, earlier_runs long")
+            .where("duration_s > p95_s"))
 
 
 DURATION_OUTLIERS_SQL = """WITH r AS (

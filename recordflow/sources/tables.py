@@ -97,12 +97,16 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
        .parquet(path))
 
 
-def replace_rows(new: DataFrame, path: str, key: str, values: DataFrame, partition_by: str) -> None:
+def replace_rows(new: DataFrame, path: str, key: str, values: DataFrame, partition_by: str,
+                 among: Sequence | None = None) -> None:
     """Put ``new`` in place of those rows of the table at ``path`` whose ``key`` occurs in ``values``.
 
     The table is created when absent. Only partitions that lose or gain rows are written again, and
     those that lose all their rows are emptied. Repeating the call changes nothing, so a run that
     stopped part way can be started anew.
+
+    If the caller knows which partitions may hold rows to replace, ``among`` names them, and no others
+    are searched but that of null.
     """
     spark = new.sparkSession
     try:
@@ -114,7 +118,8 @@ def replace_rows(new: DataFrame, path: str, key: str, values: DataFrame, partiti
         return
     part, hit = F.col(partition_by), F.col(key).eqNullSafe(F.col("_value"))
     values = values.select(F.col(key).alias("_value")).distinct()
-    lost = old.join(values, hit, "left_semi").select(partition_by)
+    searched = old if among is None else old.where(part.isNull() | part.isin(list(among)))
+    lost = searched.join(values, hit, "left_semi").select(partition_by)
     # One value per partition of the table, so that the scan below lists only their files.
     touched = {r[0] for r in lost.union(new.select(partition_by)).distinct().collect()}
     inside = part.isin([v for v in touched if v is not None])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from recordflow.plans import ingest
 from recordflow.sources import table_read, table_write, write_partitions
+from recordflow.sources.tables import replace_rows
 
 
 def test_catalog_write_read_and_partition_replace(spark):
@@ -54,3 +55,12 @@ def test_write_partitions_is_idempotent(spark, tmp_path):
 def test_rerun_of_some_batches_keeps_each_record_once(spark, data_root):
     root = str(data_root / "odd")
     assert_same_rows(ingest.rerun_after_stop(spark, root), ingest.CLEAN_RECORDS_SQL, root)
+
+
+def test_rows_are_replaced_in_the_partitions_that_may_hold_them(spark, tmp_path):
+    path = str(tmp_path / "t")
+    write_partitions(spark.createDataFrame([(1, 10), (2, 10), (3, 20), (4, None)], "id int, p int"), path, ["p"])
+    new = spark.createDataFrame([(1, 30), (4, 20)], "id int, p int")
+    replace_rows(new, path, "id", new, "p", among=[10])
+    rows = spark.read.schema("id int, p int").parquet(path).collect()
+    assert sorted(map(tuple, rows)) == [(1, 30), (2, 10), (3, 20), (4, 20)]
