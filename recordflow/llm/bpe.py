@@ -29,7 +29,8 @@ from recordflow.sources.tables import read_table
 LEAF = 4096  # characters of unsplit text that are encoded in one go
 WINDOW = 16  # tokens on either side of a join that are encoded again at first
 AGREE = 3  # neighbouring tokens that must be the same for two encodings to agree
-KNOWN = 500_000  # distinct words that a worker remembers
+KNOWN = 500_000  # distinct words that a worker remembers,
+KNOWN_BYTES = 64 << 20  # and bytes of text and tokens
 ROWS = 256  # texts that are encoded before their tokens are handed on
 
 #: A single blank between two other characters; white space elsewhere may belong together.
@@ -67,13 +68,17 @@ class Encoder:
         self.leaf = leaf
         self.keeps_space = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         split = [self.words(x) for x in texts]
-        if len(self.known) > KNOWN:
+        if len(self.known) > KNOWN or self.size > KNOWN_BYTES:
             self.known.clear()
-        self.learn(set().union(*split).difference(self.known))
+            self.size = 0
+        new = set().union(*split).difference(self.known)
+        self.learn(new)
+        self.size += sum(len(w) + len(self.known[w]) for w in new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def words(self, text: str) -> list[str]:
