@@ -3,7 +3,9 @@
 Seed and extend. Documents meet on winnowed anchors: of every stretch as long as a window, the
 smallest hash of ``ANCHOR`` words, so that equal stretches have equal anchors. Around anchors that
 more than one document has, the match is extended both ways: every window of words over such an
-anchor is hashed, and windows found twice are joined to maximal repeats. The repeated anchors are
+anchor is hashed, and windows found twice are joined to maximal repeats. Windows are the same if two
+independent hashes, 96 bits together, agree; among 10^13 windows less than one false match is to be
+expected. The repeated anchors are
 remembered in a bitmap of fixed size. If it fills up on a very large corpus, more windows are
 hashed than necessary, but the result stays the same.
 """
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,9 +29,10 @@ from recordflow.sources.tables import read_table, work_dir
 WINDOW = 35
 ANCHOR = 12
 BITMAP = 1 << 26  # bits
+USUAL = 1 << 16  # words of a text for which powers are kept at hand
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+CHECK_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 WORD = re.compile(rb"[^ \t-\r]+")
@@ -45,19 +49,41 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def run_hashes(words: list[bytes], *lengths: int) -> list[np.ndarray]:
-    """64-bit hashes of every run of so many consecutive words, for each of the lengths."""
-    n = len(words)
-    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, n)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(BASE, n), dtype=np.uint64)])
-    down = powers(INVERSE, n)
-    out = []
-    for length in lengths:
-        x = (sums[length:] - sums[:max(0, n + 1 - length)]) * down[:max(0, n + 1 - length)]
-        for shift, factor in ((33, 0xFF51AFD7ED558CCD), (33, 0xC4CEB9FE1A85EC53)):
-            x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
-        out.append(x ^ (x >> np.uint64(32)))
-    return out
+@lru_cache
+def first_powers(base: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a base and of its inverse, enough for most texts."""
+    return powers(base, USUAL), powers(np.uint64(pow(int(base), -1, 1 << 64)), USUAL)
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    for shift, factor in ((33, 0xFF51AFD7ED558CCD), (33, 0xC4CEB9FE1A85EC53)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(32))
+
+
+class Runs:
+    """64-bit hashes of runs of consecutive words, from the hashes of the words."""
+
+    def __init__(self, hashes: np.ndarray, base: np.uint64 = BASE):
+        n = len(hashes)
+        up, self.down = first_powers(base)
+        if n > USUAL:
+            up, self.down = powers(base, n), powers(np.uint64(pow(int(base), -1, 1 << 64)), n)
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(hashes * up[:n], out=self.sums[1:])
+
+    def every(self, length: int) -> np.ndarray:
+        """Hashes of all runs of that length."""
+        n = max(0, len(self.sums) - length)
+        return mixed((self.sums[length:] - self.sums[:n]) * self.down[:n])
+
+    def at(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """Hashes of the runs of that length from some words on."""
+        return mixed((self.sums[starts + length] - self.sums[starts]) * self.down[starts])
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
 
 def anchors(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -78,7 +104,7 @@ def shared_anchors(docs: DataFrame, text: str, window: int) -> np.ndarray:
             for x in batch.column(0).to_pylist():
                 words = split_words(x)
                 if len(words) >= window:
-                    found.append(np.unique(anchors(run_hashes(words, ANCHOR)[0], window - ANCHOR + 1)))
+                    found.append(np.unique(anchors(Runs(word_hashes(words)).every(ANCHOR), window - ANCHOR + 1)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["anchor"])
 
     place = F.pmod("anchor", F.lit(BITMAP))
@@ -101,7 +127,7 @@ def without_words(text: str, keep: np.ndarray) -> str:
 
 
 def seeded_windows(docs: DataFrame, row: str, text: str, window: int, bitmap: np.ndarray) -> DataFrame:
-    """Windows over a shared anchor, one row ``(row, pos, hash)`` for each hash in a document.
+    """Windows over a shared anchor, one row ``(row, pos, hash, check)`` for each hash in a document.
 
     Windows that occur twice in their document have position -1: they are repeats anyway.
     """
@@ -112,23 +138,29 @@ def seeded_windows(docs: DataFrame, row: str, text: str, window: int, bitmap: np
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                rows, places, found = [np.empty(0, np.int64)], [np.empty(0, np.int32)], [np.empty(0, np.uint64)]
+                rows, places = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+                found, checks = [np.empty(0, np.uint64)], [np.empty(0, np.uint32)]
                 for key, x in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                     words = split_words(x)
                     if len(words) < window:
                         continue
-                    short, long = run_hashes(words, ANCHOR, window)
-                    place = anchors(short, window - ANCHOR + 1) & np.uint64(BITMAP - 1)
+                    each = word_hashes(words)
+                    runs = Runs(each)
+                    place = anchors(runs.every(ANCHOR), window - ANCHOR + 1) & np.uint64(BITMAP - 1)
                     start = np.nonzero(bits[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32) & 1)[0]
-                    hashes, first, count = np.unique(long[start], return_index=True, return_counts=True)
+                    if not len(start):
+                        continue
+                    hashes, first, count = np.unique(runs.at(start, window), return_index=True, return_counts=True)
                     rows.append(np.full(len(hashes), key))
                     places.append(np.where(count > 1, -1, start[first]).astype(np.int32))
                     found.append(hashes)
+                    checks.append(Runs(each, CHECK_BASE).at(start[first], window).astype(np.uint32))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(rows)), pa.array(np.concatenate(places)),
-                     pa.array(np.concatenate(found).view(np.int64))], names=["row", "pos", "hash"])
+                     pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(checks).view(np.int32))],
+                    names=["row", "pos", "hash", "check"])
 
-    return docs.select(row, text).mapInArrow(run, "row long, pos int, hash long")
+    return docs.select(row, text).mapInArrow(run, "row long, pos int, hash long, check int")
 
 
 def drop_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", window: int = WINDOW,
@@ -148,8 +180,8 @@ def drop_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wi
     rows = docs.withColumn(row, row_key(doc_id, text))
     found = seeded_windows(rows, row, text, window, shared_anchors(docs, text, window))
     staged = work_dir(docs.sparkSession, "repeats")
-    found.groupBy("hash").count().where("count > 1").select("hash").write.parquet(staged)
-    marks = (found.where("pos >= 0").join(docs.sparkSession.read.parquet(staged), "hash")
+    found.groupBy("hash", "check").count().where("count > 1").select("hash", "check").write.parquet(staged)
+    marks = (found.where("pos >= 0").join(docs.sparkSession.read.parquet(staged), ["hash", "check"])
              .groupBy(F.col("row").alias(row)).agg(F.collect_list("pos").alias(starts)))
 
     @F.pandas_udf("kept string, n_words long, n_removed long")
@@ -159,7 +191,7 @@ def drop_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wi
             words = split_words(x)
             edge = np.zeros(len(words) + 1, np.int64)  # +1 where a repeat starts, -1 behind its end
             if len(words) >= window:
-                every = run_hashes(words, window)[0]
+                every = Runs(word_hashes(words)).every(window)
                 _, which, count = np.unique(every, return_inverse=True, return_counts=True)
                 repeated = count[which] > 1
                 if start is not None:
