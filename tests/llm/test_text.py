@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -173,3 +174,12 @@ def test_severity_rises_with_abuse(spark):
     assert rows[204].severity < rows[200].severity  # one abusive word, and three
     assert not rows[400].toxic and not rows[401].toxic
     assert not any(x.toxic for x in toxicity.severity(documents(spark, texts), labels.limit(0)).collect())
+
+
+def test_runs_of_equal_words_have_equal_hashes():
+    words = [b"%d" % (i % 50) for i in range(repeats.USUAL + 100)]  # longer than the powers kept at hand
+    for base in (repeats.BASE, repeats.CHECK_BASE):
+        every = repeats.Runs(repeats.word_hashes(words), base).every(35)
+        some = repeats.Runs(repeats.word_hashes(words[:99]), base)
+        assert len(set(every.tolist())) == 50
+        assert (some.at(np.arange(65), 35) == every[:65]).all() and (some.every(35) == every[:65]).all()
