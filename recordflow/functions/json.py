@@ -7,6 +7,8 @@ key (SQL NULL) from a stored JSON null (a variant null), which ``get_json_object
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ KINDS = ("string", "integer", "number", "boolean", "null", "object", "array")
 # such as 5.00, were written with a point.
 LONG_INTEGER = r"^DECIMAL\((?:19|[23][0-9]),0\)$"
 
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed a single time however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def parse_json_object(text: Column) -> Column:
     """The document as a variant when ``text`` is one complete JSON object without repeated keys,
     else NULL.
@@ -27,9 +35,9 @@ def parse_json_object(text: Column) -> Column:
     """
     end = F.xxhash64(text)
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]")))
-    complete = F.transform(F.array(listed), lambda v: F.when(
+    complete = computed_once(listed, lambda v: F.when(
         F.try_variant_get(v, "$[1]", "bigint") == end, F.variant_get(v, "$[0]", "variant")))
-    return F.when(text.rlike(r"^\s*\{"), F.element_at(complete, 1))
+    return F.when(text.rlike(r"^\s*\{"), complete)
 
 
 def json_kind(v: Column) -> Column:
@@ -38,17 +46,14 @@ def json_kind(v: Column) -> Column:
     Integers are values written without fraction or exponent, of up to 38 digits.
     NULL for SQL NULL (an absent path).
     """
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
+    return computed_once(F.schema_of_variant(v), lambda s: (
+        F.when(s == "STRING", "string")
         .when((s == "BIGINT") | s.rlike(LONG_INTEGER), "integer")
-        .when(s == "STRING", "string")
         .when(s == "BOOLEAN", "boolean")
         .when(s == "VOID", "null")
         .when(s.startswith("OBJECT"), "object")
         .when(s.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
+        .when(s.isNotNull(), "number")))
 
 
 def at_path(v: Column, path: str) -> Column:
@@ -58,11 +63,11 @@ def at_path(v: Column, path: str) -> Column:
 
 def json_int(v: Column, path: str) -> Column:
     """The value at ``path`` when it is a JSON integer, else NULL."""
-    x = at_path(v, path)
-    return F.when(F.schema_of_variant(x) == "BIGINT", F.variant_get(x, "$", "bigint"))
+    return computed_once(at_path(v, path), lambda x: F.when(
+        F.schema_of_variant(x) == "BIGINT", F.variant_get(x, "$", "bigint")))
 
 
 def json_string(v: Column, path: str) -> Column:
     """The value at ``path`` when it is a JSON string, else NULL."""
-    x = at_path(v, path)
-    return F.when(F.schema_of_variant(x) == "STRING", F.variant_get(x, "$", "string"))
+    return computed_once(at_path(v, path), lambda x: F.when(
+        F.schema_of_variant(x) == "STRING", F.variant_get(x, "$", "string")))

@@ -148,9 +148,8 @@ def check_schema(
     bad = v.isNull()
     for path, kinds in expected.items():
         x = F.variant_get(v, _json_path(path.split(".")), "variant")
-        k = json_kind(x)
-        bad = bad | (k.isNotNull() & (k != "null") & ~k.isin(*kinds))
-    out_df = df.withColumn(out, F.coalesce(bad, F.lit(True)))
+        bad = bad | F.coalesce(~json_kind(x).isin("null", *kinds), F.lit(False))
+    out_df = barrier(df.withColumn(out, F.coalesce(bad, F.lit(True))), out)
     for name, (path, dtype) in (typed or {}).items():
         x = F.variant_get(v, _json_path(path.split(".")), "variant")
         out_df = out_df.withColumn(name, F.when(~F.col(out), F.try_variant_get(x, "$", dtype)))

@@ -203,7 +203,7 @@ def try_map(
             except Exception as exc:
                 messages[i] = str(exc)
                 klasses[i] = type(exc).__name__
-                traces[i] = _traceback.format_exc()
+                traces[i] = _stack_text(exc)
         return pd.DataFrame({"value": values, "message": messages, "klass": klasses, "traceback": traces})
 
     r = apply(F.col(ERROR).isNull(), *[F.col(c) for c in inputs])
@@ -219,6 +219,16 @@ def try_map(
     }).drop(tmp)
 
 
+def _stack_text(exc: Exception) -> str:
+    """The traceback as Python prints it, without the marks below each line, which are slow to place."""
+    whole = part = _traceback.TracebackException.from_exception(exc)
+    while part:
+        for frame in part.stack:
+            frame.colno = None
+        part = part.__cause__ or part.__context__
+    return "".join(whole.format())
+
+
 def _ship_by_value(fn: Callable) -> None:
     """Send this package and the function's module to Python workers by value, so workers
     need not have them installed."""

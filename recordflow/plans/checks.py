@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.functions.json import json_kind, parse_json_object
+from recordflow.functions.json import json_int, json_kind, parse_json_object
 from recordflow.functions.values import currency_code, kind_name
 from recordflow.operators.compose import chain
 from recordflow.operators.filters import drop_falsy, filter_rows
@@ -223,6 +223,11 @@ FIELD_TYPE_KINDS = {
 NUMERIC_FIELD_TYPES = ("decimal(18,4)",)
 
 
+def members(v: F.Column) -> F.Column:
+    """The values of a JSON object by key; NULL for any other value."""
+    return F.try_variant_get(v, "$", "map<string,variant>")
+
+
 def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct record whose payload parses and whose (type, schema version) has an expected
     field list: required fields that are missing or null, present fields of the wrong JSON
@@ -231,19 +236,24 @@ def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
     Expected fields are gathered into one row per type and version and joined to the records, so
     every record stays a single row.
     """
+    path = F.split("field_path", r"\.")
     fields = read_table(spark, root, "type_schemas").groupBy(F.col("record_type").alias("t"), "version").agg(
-        F.sort_array(F.collect_list(F.struct("field_path", "field_type", "required"))).alias("fields"))
+        F.sort_array(F.collect_list(F.struct(
+            F.col("field_path").alias("path"), F.col("field_type").alias("type"), "required",
+            path[0].alias("first"), F.slice(path, 2, F.size(path)).alias("rest")))).alias("fields"))
     doc = F.col("_doc")
     parsed = barrier(load_source_records(spark, root).withColumn("_doc", parse_json_object(F.col("payload"))), "_doc")
-    version = F.when(F.schema_of_variant(F.variant_get(doc, "$.schema", "variant")) == "BIGINT",
-                     F.try_variant_get(doc, "$.schema", "int"))
     records = parsed.select("record_id", "batch_id", "ingested_at", kind_name(F.col("record_type")).alias("t"),
-                            version.alias("version"), "_doc").join(fields, ["t", "version"], "left")
+                            json_int(doc, "$.schema").try_cast("int").alias("version"), members(doc).alias("members"))
+    records = barrier(records, "members").join(fields, ["t", "version"], "left")
+
+    def value(f: F.Column) -> F.Column:
+        x = F.aggregate(f["rest"], F.try_element_at("members", f["first"]), lambda x, key: F.try_element_at(members(x), key))
+        return F.struct(f["path"].alias("path"), f["type"].alias("type"), f["required"].alias("required"), x.alias("value"))
 
     def found(f: F.Column) -> F.Column:
-        x = F.variant_get(doc, F.concat(F.lit("$."), f["field_path"]), "variant")
-        return F.struct(f["field_path"].alias("path"), f["field_type"].alias("type"), f["required"].alias("required"),
-                        json_kind(x).alias("kind"), F.try_variant_get(x, "$", "string").alias("text"))
+        return F.struct(f["path"].alias("path"), f["type"].alias("type"), f["required"].alias("required"),
+                        json_kind(f["value"]).alias("kind"), F.try_variant_get(f["value"], "$", "string").alias("text"))
 
     def present(f: F.Column) -> F.Column:
         return F.coalesce(f["kind"] != "null", F.lit(False))
@@ -256,7 +266,8 @@ def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
             out = out.when(f["type"] == name, f["kind"].isin(*kinds))
         return out.otherwise(f["kind"] == f["type"])
 
-    checked = barrier(records.withColumn("found", F.transform("fields", found)).drop("fields"), "found")
+    checked = barrier(records.withColumn("found", F.transform(F.transform("fields", value), found))
+                      .drop("fields", "members"), "found")
     lists = checked.select(
         "record_id", "batch_id", "ingested_at", F.col("t").alias("record_type"), "version",
         F.transform(F.filter("found", lambda f: f["required"] & ~present(f)), lambda f: f["path"]).alias("missing"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.json import json_int, json_string, parse_json_object
 from recordflow.functions.values import account_key, currency_code, kind_name
 from recordflow.operators.groups import first_rows
-from recordflow.operators.results import ERROR, step, try_steps
+from recordflow.operators.results import ERROR, barrier, step, try_steps
 from recordflow.sources.jsonl import json_rows, write_json
 from recordflow.sources.tables import read_table, replace_rows, staged, work_dir
 
@@ -61,9 +61,8 @@ def earliest_deliveries(records: DataFrame) -> DataFrame:
 def with_parsed_payload(records: DataFrame) -> DataFrame:
     """Add the parsed payload ``_doc`` (NULL unless one JSON object without repeated keys),
     the normalized kind ``t``, the payload ``_type`` and ``k`` (attrs.k when a JSON integer)."""
-    doc = parse_json_object(F.col("payload"))
-    return (records
-            .withColumn("_doc", doc)
+    parsed = barrier(records.withColumn("_doc", parse_json_object(F.col("payload"))), "_doc")
+    return (parsed
             .withColumns({
                 "t": kind_name(F.col("record_type")),
                 "payload_type": json_string(F.col("_doc"), "$._type"),

@@ -63,6 +63,19 @@ def test_amount_fields_take_numbers_and_nothing_but_numeric_text(spark, tmp_path
     assert [found[i] for i in range(len(totals))] == [["total"]] * 5 + [[]] * 4
 
 
+def test_expected_fields_may_lie_at_any_depth(spark, tmp_path):
+    documents = ['{"schema":1,"a":{"b":{"c":"x"}}}', '{"schema":1,"a":{"b":{"c":5}}}', '{"schema":1,"a":{"b":null}}',
+                 '{"schema":1,"a":[1]}', '{"schema":99999999999}']
+    rows = [(i, 1, "ACC", "payment", None, dt.datetime(2026, 1, 1), None, None, x, None, None, None) for i, x in enumerate(documents)]
+    spark.createDataFrame(rows, TABLES["source_records"]).write.parquet(f"{tmp_path}/source_records.parquet")
+    field = [(1, "payment", 1, "a.b.c", "string", True)]
+    spark.createDataFrame(field, TABLES["type_schemas"]).write.parquet(f"{tmp_path}/type_schemas.parquet")
+    found = checks.schema_conformance(spark, str(tmp_path))
+    assert dict(found.dtypes)["version"] == "int"
+    path = ["a.b.c"]
+    assert {r.record_id: (r.missing, r.mismatched) for r in found.collect()} == {0: ([], []), 1: ([], path), 2: (path, []), 3: (path, [])}
+
+
 def test_patterns_match_all_scripts(spark):
     df = spark.createDataFrame([("éa",), ("-a",)], "x string")
     assert [r.x for r in df.where(F.col("x").rlike(anchored(r"\w+"))).collect()] == ["éa"]
