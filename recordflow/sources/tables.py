@@ -162,6 +162,19 @@ def work_dirs_removed(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each query run inside the ``with`` block as soon as it ends, not when
+    the driver next collects garbage."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for intermediate tables, under the cluster's shared checkpoint folder.
 
