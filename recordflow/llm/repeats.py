@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from recordflow.llm.lines import free_name, row_key, with_new_text
-from recordflow.sources.tables import read_table, work_dir
+from recordflow.sources.tables import read_table, shuffles_removed, work_dir
 
 WINDOW = 35
 ANCHOR = 12
@@ -178,9 +178,10 @@ def drop_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wi
         raise ValueError(f"a window has at least {ANCHOR} words")
     row, starts, result = (free_name(docs, x) for x in ("__row", "__starts", "__out"))
     rows = docs.withColumn(row, row_key(doc_id, text))
-    found = seeded_windows(rows, row, text, window, shared_anchors(docs, text, window))
     staged = work_dir(docs.sparkSession, "repeats")
-    found.groupBy("hash", "check").count().where("count > 1").select("hash", "check").write.parquet(staged)
+    with shuffles_removed(docs.sparkSession):
+        found = seeded_windows(rows, row, text, window, shared_anchors(docs, text, window))
+        found.groupBy("hash", "check").count().where("count > 1").select("hash", "check").write.parquet(staged)
     marks = (found.where("pos >= 0").join(docs.sparkSession.read.parquet(staged), ["hash", "check"])
              .groupBy(F.col("row").alias(row)).agg(F.collect_list("pos").alias(starts)))
 
