@@ -164,8 +164,8 @@ def work_dirs_removed(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Remove the shuffle files of each query run inside the ``with`` block as soon as it ends, not when
-    the driver next collects garbage."""
+    """Remove the shuffle files of each query built and run inside the ``with`` block as soon as it ends,
+    not when the driver next collects garbage."""
     key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(key)
     spark.conf.set(key, "true")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from recordflow.plans import ingest
 from recordflow.sources import table_read, table_write, write_partitions
-from recordflow.sources.tables import replace_rows
+from recordflow.sources.tables import replace_rows, shuffles_removed
 
 
 def test_catalog_write_read_and_partition_replace(spark):
@@ -64,3 +64,14 @@ def test_rows_are_replaced_in_the_partitions_that_may_hold_them(spark, tmp_path)
     replace_rows(new, path, "id", new, "p", among=[10])
     rows = spark.read.schema("id int, p int").parquet(path).collect()
     assert sorted(map(tuple, rows)) == [(1, 30), (2, 10), (3, 20), (4, 20)]
+
+
+def test_shuffle_files_of_finished_queries_go(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    counts = lambda: spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
+    before = disk.getAllFiles().length()
+    with shuffles_removed(spark):
+        assert len(counts().toPandas()) == 10
+    assert disk.getAllFiles().length() <= before
+    assert len(counts().toPandas()) == 10
+    assert disk.getAllFiles().length() > before
