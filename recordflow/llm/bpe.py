@@ -1,7 +1,7 @@
 """BPE encoding and decoding of whole texts with a public tokenizer's vocabulary.
 
 Text is cut where the tokenizer itself always cuts, and each distinct word is encoded once per
-worker. A very long stretch without such a place (encoded data, say) is encoded by tree
+worker. New words are encoded many at a time where the tokenizer marks the ends of words. A very long stretch without such a place (encoded data, say) is encoded by tree
 concatenation: its parts are encoded in parallel, and neighbours are joined pairwise. At each join
 a window of text around it is encoded again, and grows until its first tokens agree with the left
 side and its last tokens with the right side. BPE tokens depend only on their neighbours, so the
@@ -37,6 +37,13 @@ ROWS = 256  # texts that are encoded before their tokens are handed on
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 WIDE_SPACE = re.compile(r"\s\s")
 
+#: How tokenizers that mark the ends of words split normalized text: a run of letters is one word.
+RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Letters that normalization at most puts in lower case.
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+STOPS = ".,:;!?"
+JOINED = 500  # words that are encoded as one text
+
 
 class Encoded:
     """Tokens of a stretch of text: ids, and the first and last + 1 character of each."""
@@ -69,28 +76,52 @@ class Encoder:
         self.keeps_space = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         self.known: dict[str, bytes] = {}
         self.size = 0
+        self.ends = word_ends(json.loads(spec))
+        self.stops = {x: self.one(x) for x in STOPS}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        split = [self.words(x) for x in texts]
+        found = self.encode_column(pa.array(texts, pa.string()))
+        ends, ids = found.offsets.to_numpy(), found.values.to_numpy()
+        return [ids[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+
+    def encode_column(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text of a column without nulls."""
+        split = self.words(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
         if len(self.known) > KNOWN or self.size > KNOWN_BYTES:
             self.known.clear()
             self.size = 0
-        new = set().union(*split).difference(self.known)
-        self.learn(new)
-        self.size += sum(len(w) + len(self.known[w]) for w in new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def words(self, text: str) -> list[str]:
+        found = [*map(self.known.get, distinct)]
+        new = [i for i, x in enumerate(found) if x is None]
+        self.learn([distinct[i] for i in new])
+        for i in new:
+            found[i] = self.known[distinct[i]]
+            self.size += len(distinct[i]) + len(found[i])
+        ids = id_lists(found).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
+    def words(self, texts: pa.Array) -> pa.ListArray:
         if not self.keeps_space:
-            return text.replace("\n", " ").split(" ")
+            return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        return pa.array(map(self.spaced_words, texts.to_pylist()), pa.list_(pa.string()))
+
+    @staticmethod
+    def spaced_words(text: str) -> list[str]:
         if WIDE_SPACE.search(text):
             return BETWEEN_WORDS.split(text)
         first, *rest = text.split(" ")
         return [first, *map(" ".__add__, rest)]
 
-    def learn(self, words: set[str]) -> None:
+    def one(self, word: str) -> bytes:
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
+
+    def learn(self, words: list[str]) -> None:
         short = [w for w in words if len(w) <= self.leaf]
+        if self.ends is not None:
+            short = self.learn_runs(short)
         found = self.tokenizer.encode_batch_fast(short, add_special_tokens=False)
         self.known.update((w, pack(f"<{len(x)}I", *x.ids)) for w, x in zip(short, found))
         for word in words:
@@ -98,6 +129,25 @@ class Encoder:
                 ids = self.by_tree(word).ids
                 self.known[word] = pack(f"<{len(ids)}I", *ids)
 
+    def learn_runs(self, words: list[str]) -> list[str]:
+        """Learn the words that are a run of letters, with or without a stop behind it; returns the others."""
+        runs, others = [], []
+        for word in words:
+            run, stop = (word[:-1], word[-1]) if word[-1:] in self.stops else (word, "")
+            if LETTERS.fullmatch(run):
+                runs.append((word, run.lower(), stop))
+            else:
+                others.append(word)
+        new = list({run for _, run, _ in runs}.difference(self.known))
+        found = self.tokenizer.encode_batch_fast(
+            [" ".join(new[i:i + JOINED]) for i in range(0, len(new), JOINED)], add_special_tokens=False)
+        ids = np.array([i for x in found for i in x.ids], "<u4")
+        ends = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+        data = ids.tobytes()
+        self.known.update((w, data[4 * a:4 * b]) for w, a, b in zip(new, [0, *ends[:-1]], ends, strict=True))
+        self.known.update((word, self.known[run] + self.stops.get(stop, b"")) for word, run, stop in runs)
+        return others
+
     def by_tree(self, text: str) -> Encoded:
         """Encode a long text in parts and join neighbours until one sequence is left."""
         cuts = range(0, len(text), self.leaf)
@@ -144,6 +194,24 @@ class Encoder:
         return None
 
 
+def word_ends(described: dict) -> np.ndarray | None:
+    """By id, whether a token ends a word; None unless the tokenizer takes each run of letters as a word."""
+    kinds = [x["type"] for x in (described["normalizer"] or {}).get("normalizers", [])]
+    splits = (described["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    suffix, vocab = described["model"].get("end_of_word_suffix"), described["model"]["vocab"]
+    if (not suffix or kinds != ["NFC", "Replace", "Lowercase"] or splits[0].get("pattern") != {"Regex": RUNS}
+            or any(LETTERS.fullmatch(x["content"]) for x in described["added_tokens"])):
+        return None
+    ends = np.zeros(max(vocab.values()) + 1, bool)
+    ends[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
+    return ends
+
+
+def id_lists(found: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
+
+
 _ENCODERS: dict[tuple, Encoder] = {}  # those of this worker process, which serves many tasks
 
 
@@ -178,12 +246,8 @@ def encode_texts(docs: DataFrame, spec: str, text: str = "text", ids: str = "ids
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(at, ROWS)
-                found = enc.encode([x or "" for x in batch.column(text).to_pylist()])
-                ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
-                values = np.frombuffer(b"".join(found), "<i4")
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(n) for n in names), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
-                    names=[*names, ids])
+                found = enc.encode_column(pc.fill_null(batch.column(text), ""))
+                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), found], names=[*names, ids])
 
     return docs.select(*names, text).mapInArrow(run, schema)
 

@@ -92,6 +92,22 @@ def test_tree_encoding_is_exact(name):
         assert [list(memoryview(packing.encode_document(fast, spec, x)).cast("I")) for x in texts] == want
 
 
+def test_new_words_are_encoded_together():
+    spec, r, seen = bpe.read_spec("word_bpe_49k.json"), random.Random(7), []
+    tokenizer, encoder = Tokenizer.from_str(spec), bpe.Encoder(spec)
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    words = ["".join(r.choices("abcdefghijßéÀ", k=r.randint(1, 12))) for _ in range(2000)]
+    text = " ".join(r.choice([w, w.upper(), w.title()]) + r.choice(["", *bpe.STOPS]) for w in words)
+    assert list(memoryview(encoder.encode([text])[0]).cast("I")) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(seen) < 100
+
+
 def test_encode_then_decode(spark):
     spec, texts = bpe.read_spec("byte_bpe_50k.json"), [x for x in made_up_texts(n=5)]
     rows = bpe.decode_ids(bpe.encode_texts(documents(spark, texts), spec), spec).collect()
