@@ -144,7 +144,7 @@ class Encoder:
         ids = np.array([i for x in found for i in x.ids], "<u4")
         ends = (np.flatnonzero(self.ends[ids]) + 1).tolist()
         data = ids.tobytes()
-        self.known.update((w, data[4 * a:4 * b]) for w, a, b in zip(new, [0, *ends[:-1]], ends, strict=True))
+        self.known.update((w, data[4 * a:4 * b]) for w, a, b in zip(new, [0, *ends][:len(ends)], ends, strict=True))
         self.known.update((word, self.known[run] + self.stops.get(stop, b"")) for word, run, stop in runs)
         return others
 

@@ -106,6 +106,8 @@ def test_new_words_are_encoded_together():
     text = " ".join(r.choice([w, w.upper(), w.title()]) + r.choice(["", *bpe.STOPS]) for w in words)
     assert list(memoryview(encoder.encode([text])[0]).cast("I")) == tokenizer.encode(text, add_special_tokens=False).ids
     assert len(seen) < 100
+    again = text + " 1 2."  # has no new run of letters
+    assert list(memoryview(encoder.encode([again])[0]).cast("I")) == tokenizer.encode(again, add_special_tokens=False).ids
 
 
 def test_encode_then_decode(spark):
